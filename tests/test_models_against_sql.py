@@ -1,0 +1,32 @@
+"""The read-only model jobs agree with their DuckDB reference SQL."""
+
+import pytest
+
+from conftest import assert_same_rows, duck_rows, folder, spark_rows
+from ledgerflow.jobs import models, reference_sql
+
+CASES = [
+    (models.select_rename_customers, reference_sql.SELECT_RENAME_CUSTOMERS_SQL),
+    (models.lines_with_invoice_number, reference_sql.LINES_WITH_INVOICE_NUMBER_SQL),
+    (models.trimmed_customer_text, reference_sql.TRIMMED_CUSTOMER_TEXT_SQL),
+    (models.standardized_item_names, reference_sql.STANDARDIZED_ITEM_NAMES_SQL),
+    (models.parsed_header_dates, reference_sql.PARSED_HEADER_DATES_SQL),
+    (models.latest_header_changes, reference_sql.LATEST_HEADER_CHANGES_SQL),
+    (models.item_surrogate_keys, reference_sql.ITEM_SURROGATE_KEYS_SQL),
+    (models.item_attributes, reference_sql.ITEM_ATTRIBUTES_SQL),
+    (models.header_line_join, reference_sql.HEADER_LINE_JOIN_SQL),
+    (models.customer_lookup, reference_sql.CUSTOMER_LOOKUP_SQL),
+    (models.stg_customer, reference_sql.STG_CUSTOMER_SQL),
+    (models.stg_invoice1, reference_sql.STG_INVOICE1_SQL),
+    (models.stg_invoice2, reference_sql.STG_INVOICE2_SQL),
+    (models.dim_customer, reference_sql.DIM_CUSTOMER_SQL),
+    (models.dim_item, reference_sql.DIM_ITEM_SQL),
+    (models.fact_sales, reference_sql.FACT_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    where = folder(tables)
+    assert_same_rows(spark_rows(job(spark, where)), duck_rows(sql, where))
