@@ -41,3 +41,17 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions
     # monotonically_increasing_id = (partition id << 33) + position in partition
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return tagged.withColumn(name, (offset + position + F.lit(1)).cast("long")).drop(_PID, _MID)
+
+
+def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = True, num_partitions: int | None = None) -> DataFrame:
+    """Competition rank: 1 + the number of rows with a strictly better ``value``; ties share a rank.
+
+    Rows are numbered in value order by :func:`number_rows` (equal values land
+    in the same range partition), and each value's rank is its smallest
+    position, found by a grouping on the value and joined back.
+    """
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    positions = number_rows(df, [order], "__position", num_partitions)
+    firsts = positions.groupBy(F.col(value).alias("__value")).agg(F.min("__position").alias(name))
+    ranked = positions.join(firsts, positions[value].eqNullSafe(firsts["__value"]), "inner")
+    return ranked.drop("__value", "__position")

@@ -55,7 +55,7 @@ class Warehouse:
         return self.spark.catalog.databaseExists(self.schema(layer))
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.layer_exists(layer) and self.spark.catalog.tableExists(name.lower(), self.schema(layer))
+        return self.layer_exists(layer) and self.spark.catalog.tableExists(f"{self.schema(layer)}.{name.lower()}")
 
     # ------------------------------------------------------------ reads
     def read(self, layer: str, name: str) -> DataFrame:
