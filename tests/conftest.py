@@ -45,6 +45,10 @@ def spark():
     yield session
 
 
+def _freeze(value):
+    return tuple(_freeze(v) for v in value) if isinstance(value, list) else value
+
+
 def duck_rows(sql: str, table_folder: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -52,11 +56,11 @@ def duck_rows(sql: str, table_folder: str) -> list[tuple]:
         path = os.path.join(table_folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.sql(sql).fetchall()]
+    return [tuple(_freeze(v) for v in r) for r in con.sql(sql).fetchall()]
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    return [tuple(_freeze(v) for v in r) for r in df.collect()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]):
