@@ -90,9 +90,19 @@ def stage_batch(warehouse: Warehouse, target: str, batch: DataFrame, layer: str
 
 
 def apply_batch(warehouse: Warehouse, target: str, staged: DataFrame, key: str, rows: int, layer: str = LAYER) -> int:
-    """Upsert a staged batch into the target by key; returns rows staged (0 writes nothing)."""
+    """Upsert a staged batch into the target by key; returns rows staged (0 writes nothing).
+
+    A target in a table format with ``MERGE`` is merged in place; a Parquet
+    target gets a complete new version that is switched in after it is
+    written.
+    """
     if rows == 0:
         return 0
+    if warehouse.supports_merge(layer, target):
+        current = warehouse.read(layer, target).columns
+        aligned = staged.toDF(*[next((c for c in current if c.lower() == s.lower()), s) for s in staged.columns])
+        warehouse.merge_by_key(layer, target, aligned, key)
+        return rows
     merged = keyed_upsert(warehouse.read(layer, target), staged, key, batch_rows=rows)
     warehouse.replace(layer, target, merged)
     return rows

@@ -47,9 +47,13 @@ class SalesStar:
         return self._get("dim_item", lambda: gold.dim_item(self.stg_invoice2()))
 
     def fact_sales(self) -> DataFrame:
+        # The item dimension is pinned by a checkpoint, so counting it re-reads
+        # only its checkpoint files; the count decides whether it is broadcast.
         return self._get(
             "fact_sales",
-            lambda: gold.fact_sales(self.stg_invoice2(), self.stg_invoice1(), self.dim_customer(), self.dim_item()),
+            lambda: gold.fact_sales(
+                self.stg_invoice2(), self.stg_invoice1(), self.dim_customer(), self.dim_item(), None, self.dim_item().count()
+            ),
         )
 
     def models(self) -> dict[str, DataFrame]:

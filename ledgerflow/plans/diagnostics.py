@@ -171,18 +171,28 @@ def audit_run_summary(audit: DataFrame) -> DataFrame:
     )
 
 
-def source_profile(tables: dict[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
+def approx_distinct(c, lg_config_k: int = 14):
+    """Estimated distinct non-NULL values of a column with a DataFrame HLL sketch.
+
+    Values are compared through their text form, which is one-to-one for a
+    column of one type.  With ``lg_config_k`` = 14 the relative standard error
+    is under 1%; sketches merge map-side, so no values are shuffled.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_config_k))
+
+
+def source_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
     """Per table and column: rows, exact NULLs and an approximate distinct count.
 
-    One aggregate per table covers all its columns; the HyperLogLog++ sketches
-    merge map-side, so no column's values are shuffled.
+    One aggregate per table covers all its columns.
     """
     parts = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for c in df.columns:
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-            aggs.append(F.approx_count_distinct(F.col(c), relative_error).alias(f"d__{c}"))
+            aggs.append(approx_distinct(c, lg_config_k).alias(f"d__{c}"))
         wide = df.agg(*aggs)
         entries = [
             F.struct(F.lit(c).alias("column_name"), F.col(f"n__{c}").alias("nulls"), F.col(f"d__{c}").alias("approx_distinct"))

@@ -77,12 +77,11 @@ def item_sales_rank(fact_sales: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_buyers_daily(stg_invoice1: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customer codes per invoice date (HyperLogLog++)."""
+def approx_distinct_buyers_daily(stg_invoice1: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customer codes per invoice date, from mergeable HLL sketches."""
     rows = stg_invoice1.where(F.col("invoice_date").isNotNull() & F.col("customer_code").isNotNull())
-    return rows.groupBy("invoice_date").agg(
-        F.approx_count_distinct("customer_code", relative_error).cast("long").alias("approx_customers")
-    )
+    sketch = F.hll_sketch_agg("customer_code", lg_config_k)
+    return rows.groupBy("invoice_date").agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_customers"))
 
 
 def approx_amount_quantiles(fact_sales: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

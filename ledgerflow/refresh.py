@@ -45,7 +45,7 @@ def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         "dim_customer": dim_customer,
         "dim_item": dim_item,
-        "fact_sales": gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item),
+        "fact_sales": gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item, None, dim_item.count()),
     }
 
 

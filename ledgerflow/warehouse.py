@@ -22,9 +22,12 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+# Table formats whose tables accept MERGE INTO.
+MERGE_FORMATS = ("delta", "iceberg")
 
 
 class UnknownTable(KeyError):
@@ -64,6 +67,29 @@ class Warehouse:
             raise UnknownTable(f"no table {name} in layer {layer}")
         return self.spark.table(self.qualified(layer, name))
 
+    def _describe(self, layer: str, name: str, field: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").where(f"col_name = '{field}'").collect()
+        return rows[0]["data_type"] if rows else ""
+
+    def provider(self, layer: str, name: str) -> str:
+        """The table's format, such as ``parquet``, ``delta`` or ``iceberg``."""
+        return self._describe(layer, name, "Provider").lower()
+
+    def supports_merge(self, layer: str, name: str) -> bool:
+        """True for table formats with ``MERGE INTO`` (file-level copy-on-write or merge-on-read)."""
+        return self.exists(layer, name) and self.provider(layer, name) in MERGE_FORMATS
+
+    def merge_by_key(self, layer: str, name: str, batch: DataFrame, key: str) -> None:
+        """Upsert ``batch`` through the table format's ``MERGE INTO``.
+
+        Only files holding matched keys are rewritten, so a daily batch costs
+        in proportion to the batch, not to the target.  Keys must be unique in
+        the batch (the key gate ensures it).
+        """
+        target = f"{self.schema(layer)}.{name.lower()}"
+        condition = F.expr(f"{self.qualified(layer, name)}.`{key}` = __batch.`{key}`")
+        batch.alias("__batch").mergeInto(target, condition).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").where("col_name = 'Location'").collect()
         return rows[0]["data_type"] if rows else ""
