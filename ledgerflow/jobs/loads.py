@@ -195,7 +195,7 @@ def keyed_header_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the pending header batch into bronze by id and publish it as the new bronze table."""
     wh = open_snapshot(spark, folder)
     batch = _batch(spark, folder, "INVOICE1")
-    merged = keyed_upsert(wh.read(LAYER, "INVOICE1"), batch, "id")
+    merged = keyed_upsert(wh.read(LAYER, "INVOICE1"), batch, "id", batch_rows=batch.count())
     wh.replace(LAYER, "INVOICE1", merged)
     return wh.read(LAYER, "INVOICE1")
 

@@ -61,18 +61,29 @@ def keyed_upsert(
     return kept.unionByName(batch)
 
 
-def change_counts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def change_counts(
+    target: DataFrame,
+    batch: DataFrame,
+    key: str,
+    batch_rows: int | None = None,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
     """What upserting ``batch`` would do: batch_rows, batch_ids, inserted, updated, unchanged.
 
     A batch id is *inserted* if the target lacks it, *unchanged* if every batch
     row with that id equals the target row in all batch columns (NULL equal to
-    NULL), and *updated* otherwise.
+    NULL), and *updated* otherwise.  When the batch's row count is known and
+    small, the target is first cut down to the batch's keys with a broadcast
+    semi-join, so the large target is scanned once and never shuffled.
     """
     batch, _ = align_to_target(batch, target.columns)
     tkey = next(c for c in target.columns if c.lower() == key.lower())
     cols = batch.columns
     b = batch.select(F.struct(*cols).alias("__row"), F.col(tkey).alias("__id"))
     t = target.select(F.struct(*cols).alias("__trow"), F.col(tkey).alias("__tid"))
+    keys = batch.select(F.col(tkey).alias("__tid")).where(F.col("__tid").isNotNull())
+    if batch_rows is not None and fits_broadcast(keys, batch_rows, broadcast_bytes):
+        t = t.join(F.broadcast(keys.distinct()), "__tid", "left_semi")
     per_row = b.join(t, F.col("__id") == F.col("__tid"), "left").select(
         "__id",
         F.col("__tid").isNotNull().alias("__in_target"),

@@ -136,7 +136,8 @@ def deleted_at_source(source: DataFrame, bronze: DataFrame, table_name: str, key
 def merge_change_counts(source: DataFrame, bronze: DataFrame, saved: str, table_name: str, key: str = "id", cursor: str = "last_updated") -> DataFrame:
     """What the pending batch would do to bronze: inserted, updated and unchanged ids."""
     batch = incremental_scan(source, cursor, saved)
-    return change_counts(bronze, batch, key).select(F.lit(table_name).alias("table_name"), "*")
+    rows = batch.count()
+    return change_counts(bronze, batch, key, batch_rows=rows).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def cursor_lag(source: DataFrame, saved: str, table_name: str, cursor: str = "last_updated") -> DataFrame:

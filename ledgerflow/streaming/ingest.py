@@ -40,6 +40,15 @@ def upsert_newest(warehouse: Warehouse, layer: str, table: str, key: str, cursor
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col(key).isNotNull())
+        if warehouse.supports_merge(layer, table):
+            newest = _newest_per_key(rows, key, cursor).alias("__batch")
+            target = warehouse.qualified(layer, table)
+            newer = F.expr(
+                f"__batch.`{cursor}` > {target}.`{cursor}` OR ({target}.`{cursor}` IS NULL AND __batch.`{cursor}` IS NOT NULL)"
+            )
+            condition = F.expr(f"{target}.`{key}` = __batch.`{key}`")
+            newest.mergeInto(f"{warehouse.schema(layer)}.{table.lower()}", condition).whenMatched(newer).updateAll().whenNotMatched().insertAll().merge()
+            return
         if warehouse.exists(layer, table):
             current = warehouse.read(layer, table)
             rows = current.unionByName(rows.select(*current.columns))

@@ -29,6 +29,7 @@ CASES = [
     (loads.key_gates, R.KEY_GATE_SQL),
     (loads.stage_header_batch, R.STAGE_HEADER_BATCH_SQL),
     (loads.apply_header_batch, R.APPLY_HEADER_BATCH_SQL),
+    (loads.keyed_header_upsert, R.KEYED_HEADER_UPSERT_SQL),
     (loads.layer_scan, R.LAYER_SCAN_HEADERS_SQL),
     (loads.bronze_load_all, R.BRONZE_LOAD_ALL_SQL),
     (loads.bronze_load_customer, R.BRONZE_LOAD_CUSTOMER_SQL),
