@@ -44,17 +44,18 @@ class SalesStar:
         return self._get("dim_customer", lambda: gold.dim_customer(self.stg_customer()))
 
     def dim_item(self) -> DataFrame:
-        return self._get("dim_item", lambda: gold.dim_item(self.stg_invoice2()))
+        if "dim_item" not in self._built:
+            self._built["dim_item"], self._item_rows = gold.dim_item_counted(self.stg_invoice2())
+        return self._built["dim_item"]
 
     def fact_sales(self) -> DataFrame:
-        # The item dimension is pinned by a checkpoint, so counting it re-reads
-        # only its checkpoint files; the count decides whether it is broadcast.
-        return self._get(
-            "fact_sales",
-            lambda: gold.fact_sales(
-                self.stg_invoice2(), self.stg_invoice1(), self.dim_customer(), self.dim_item(), None, self.dim_item().count()
-            ),
-        )
+        # The item dimension's row count comes with its numbering and decides
+        # whether it is broadcast to the fact.
+        def build() -> DataFrame:
+            items = self.dim_item()
+            return gold.fact_sales(self.stg_invoice2(), self.stg_invoice1(), self.dim_customer(), items, None, self._item_rows)
+
+        return self._get("fact_sales", build)
 
     def models(self) -> dict[str, DataFrame]:
         return {

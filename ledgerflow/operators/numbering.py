@@ -10,6 +10,7 @@ global window.  Only one count per partition reaches the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +24,29 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions
     When the order keys are distinct (for example after a grouping), the
     numbers are a dense, gap-free surrogate key.
     """
+    return number_rows_counted(df, order_by, name, num_partitions)[0]
+
+
+def number_rows_counted(
+    df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows`, also returning the number of rows (known from the offsets)."""
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    pinned = ranged.checkpoint(eager=True)
+    # The input is read twice, by the range sampling job and by the checkpoint
+    # job; keeping it between the two avoids computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+        pinned = ranged.checkpoint(eager=True)
+    finally:
+        source.unpersist()
     # The checkpointed partitions are fixed files, so partition ids and the
     # per-partition row tags are the same in the count job and in later reads.
     tagged = pinned.select("*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID))
     counts = {row[_PID]: row["count"] for row in tagged.groupBy(_PID).count().collect()}
     if not counts:
-        return pinned.withColumn(name, F.lit(None).cast("long"))
+        return pinned.withColumn(name, F.lit(None).cast("long")), 0
     offsets, running = [], 0
     for pid in range(max(counts) + 1):
         offsets.append(running)
@@ -40,7 +54,8 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
     # monotonically_increasing_id = (partition id << 33) + position in partition
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return tagged.withColumn(name, (offset + position + F.lit(1)).cast("long")).drop(_PID, _MID)
+    numbered = tagged.withColumn(name, (offset + position + F.lit(1)).cast("long")).drop(_PID, _MID)
+    return numbered, running
 
 
 def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = True, num_partitions: int | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.grouping import attributes_per_key
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.latest import latest_per_key, newest_first
-from ledgerflow.operators.numbering import number_rows
+from ledgerflow.operators.numbering import number_rows_counted
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "customer_code", "customer_name", "address", "last_updated"]
 DIM_ITEM_COLUMNS = ["item_key", "item_code", "barcode_no", "item_name"]
@@ -51,8 +51,13 @@ def item_attributes(stg_invoice2: DataFrame) -> DataFrame:
 
 
 def dim_item(stg_invoice2: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    numbered = number_rows(item_attributes(stg_invoice2), [F.col("item_code").asc()], "item_key", num_partitions)
-    return numbered.select(*DIM_ITEM_COLUMNS)
+    return dim_item_counted(stg_invoice2, num_partitions)[0]
+
+
+def dim_item_counted(stg_invoice2: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """The item dimension and its row count (known without another pass)."""
+    numbered, rows = number_rows_counted(item_attributes(stg_invoice2), [F.col("item_code").asc()], "item_key", num_partitions)
+    return numbered.select(*DIM_ITEM_COLUMNS), rows
 
 
 def headers_with_customer(stg_invoice1: DataFrame, dim_customer: DataFrame, dim_customer_rows: int | None = None) -> DataFrame:

@@ -41,11 +41,11 @@ def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
     stg_invoice1 = warehouse.read("silver", "stg_invoice1")
     stg_invoice2 = warehouse.read("silver", "stg_invoice2")
     dim_customer = gold.dim_customer(stg_customer)
-    dim_item = gold.dim_item(stg_invoice2)
+    dim_item, item_rows = gold.dim_item_counted(stg_invoice2)
     return {
         "dim_customer": dim_customer,
         "dim_item": dim_item,
-        "fact_sales": gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item, None, dim_item.count()),
+        "fact_sales": gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item, None, item_rows),
     }
 
 
@@ -59,10 +59,11 @@ def publish_gold(warehouse: Warehouse) -> dict[str, int]:
     stg_invoice1 = warehouse.read("silver", "stg_invoice1")
     stg_invoice2 = warehouse.read("silver", "stg_invoice2")
     warehouse.replace("gold", "dim_customer", gold.dim_customer(stg_customer))
-    warehouse.replace("gold", "dim_item", gold.dim_item(stg_invoice2))
+    items, item_rows = gold.dim_item_counted(stg_invoice2)
+    warehouse.replace("gold", "dim_item", items)
     dim_customer = warehouse.read("gold", "dim_customer")
     dim_item = warehouse.read("gold", "dim_item")
-    counts = {"dim_customer": dim_customer.count(), "dim_item": dim_item.count()}
+    counts = {"dim_customer": dim_customer.count(), "dim_item": item_rows}
     fact = gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item, counts["dim_customer"], counts["dim_item"])
     warehouse.replace("gold", "fact_sales", fact)
     counts["fact_sales"] = warehouse.read("gold", "fact_sales").count()
