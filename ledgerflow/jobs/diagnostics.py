@@ -84,3 +84,14 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_rows(spark: SparkSession, folder: str) -> DataFrame:
     return D.repeated_rows(TableFolder(spark, folder).read("invoice_line"))
+
+
+def gate_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, the keys of its pending change batch that would fail the key gate."""
+
+    def build(spec, src, bronze, saved):
+        from ledgerflow.sources.scans import incremental_scan
+
+        return D.gate_offenders(incremental_scan(src, spec.cursor, saved), spec.source_name, spec.key)
+
+    return _per_pair(spark, folder, build)

@@ -486,3 +486,10 @@ i AS (SELECT item_key, max(item_code) AS item_code, CAST(coalesce(sum(quantity),
              CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount FROM fact_sales WHERE item_key IS NOT NULL GROUP BY item_key),
 r AS (SELECT *, CAST(rank() OVER (ORDER BY quantity DESC) AS BIGINT) AS rank FROM i)
 SELECT * FROM r WHERE rank <= 20"""
+
+GATE_OFFENDERS_SQL = " UNION ALL ".join(
+    f"""SELECT '{s}' AS table_name, id, count(*) AS rows, count(DISTINCT ({", ".join(_COLUMNS[src])})) AS versions,
+       min(last_updated) AS first_cursor, max(last_updated) AS last_cursor
+FROM {src} WHERE last_updated > {_cursor(t)} GROUP BY id HAVING id IS NULL OR count(*) > 1"""
+    for t, s, src, _ in _PAIRS
+)

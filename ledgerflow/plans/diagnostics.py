@@ -210,3 +210,22 @@ def source_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataF
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def gate_offenders(batch: DataFrame, table_name: str, key: str = "id") -> DataFrame:
+    """The batch rows that fail the key gate: NULL keys and every row of a repeated key.
+
+    One row per offending key value (NULL keys form one group): table_name,
+    id, rows (batch rows with it), versions (distinct rows among them, all
+    columns compared) and the lowest and highest cursor among them.  This is
+    what an operator needs to repair a source after a failed load.
+    """
+    everything = F.struct(*[F.col(c) for c in batch.columns])
+    grouped = batch.groupBy(F.col(key).alias("id")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_distinct(everything).cast("long").alias("versions"),
+        F.min("last_updated").alias("first_cursor"),
+        F.max("last_updated").alias("last_cursor"),
+    )
+    offending = grouped.where(F.col("id").isNull() | (F.col("rows") > 1))
+    return offending.select(F.lit(table_name).alias("table_name"), "*")

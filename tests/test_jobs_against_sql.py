@@ -65,6 +65,7 @@ CASES = [
     (diagnostics.audit_run_summary, R.AUDIT_RUN_SUMMARY_SQL),
     (diagnostics.cursor_lag, R.CURSOR_LAG_SQL),
     (diagnostics.repeated_line_rows, R.REPEATED_LINE_ROWS_SQL),
+    (diagnostics.gate_offenders, R.GATE_OFFENDERS_SQL),
     (streams.streaming_latest_customer, R.STREAMING_LATEST_CUSTOMER_SQL),
     (reports.daily_sales, R.DAILY_SALES_SQL),
     (reports.customer_revenue_rank, R.CUSTOMER_REVENUE_RANK_SQL),
