@@ -82,11 +82,14 @@ class LoadFailed(RuntimeError):
         self.outcomes = outcomes
 
 
-def stage_batch(warehouse: Warehouse, target: str, batch: DataFrame, layer: str = LAYER) -> DataFrame:
-    """Replace the target's stage table with the batch (upper-case column names); return the staged table."""
+def stage_batch(warehouse: Warehouse, target: str, batch: DataFrame, layer: str = LAYER) -> tuple[DataFrame, int]:
+    """Replace the target's stage table with the batch (upper-case column names).
+
+    Returns the staged table and its row count, observed during the write.
+    """
     name = stage_table_name(target)
-    warehouse.replace(layer, name, fold_columns(batch, "upper"))
-    return warehouse.read(layer, name)
+    rows = warehouse.replace(layer, name, fold_columns(batch, "upper"))
+    return warehouse.read(layer, name), rows
 
 
 def apply_batch(warehouse: Warehouse, target: str, staged: DataFrame, key: str, rows: int, layer: str = LAYER) -> int:
@@ -174,7 +177,7 @@ class BronzeLoader:
     def _stage_and_gate(self, spec: LoadSpec, batch: DataFrame) -> GateResult:
         if batch.isEmpty():
             return GateResult(True, [NO_RECORDS], 0, 0, 0, None)
-        staged = stage_batch(self.warehouse, spec.target, batch)
+        staged, _ = stage_batch(self.warehouse, spec.target, batch)
         self.hook("staged", spec.target)
         return evaluate_gate(staged, spec.key, spec.source_name, spec.cursor)
 
@@ -207,7 +210,7 @@ class BronzeLoader:
         before = self.cursors.get(spec.target)
         batch = incremental_scan(source, spec.cursor, before or INITIAL_CURSOR)
         # Work on the staged copy under the source's column names.
-        staged = stage_batch(self.warehouse, spec.target, batch).toDF(*batch.columns)
+        staged = stage_batch(self.warehouse, spec.target, batch)[0].toDF(*batch.columns)
         key = resolve_column(staged, spec.key)
         keyed = staged.where(F.col(key).isNotNull())
         counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
@@ -309,9 +312,8 @@ def load_snapshot_then_increment(
             continue
         stamped = fold_columns(ingestion_stamp(batch, instant or utc_now(), "_ingested_at"), "upper")
         bootstrap_target(warehouse, spec.target, stamped)
-        staged = stage_batch(warehouse, spec.target, stamped)
-        stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max(cursor_column).alias("max_cursor")).collect()[0]
-        rows = int(stats["rows"])
+        staged, rows = stage_batch(warehouse, spec.target, stamped)
+        stats = staged.agg(F.max(cursor_column).alias("max_cursor")).collect()[0]
         apply_batch(warehouse, spec.target, staged, spec.key, rows)
         value = saved
         if stats["max_cursor"] is not None:

@@ -99,6 +99,7 @@ class AuditLog:
 
     def __init__(self, warehouse: Warehouse, layer: str = "bronze", name: str = "etl_audit_log"):
         self.warehouse, self.layer, self.name = warehouse, layer, name
+        self._last_id: int | None = None
 
     def ensure(self) -> None:
         self.warehouse.create_empty(self.layer, self.name, AUDIT_SCHEMA)
@@ -117,13 +118,19 @@ class AuditLog:
         status: str,
         error_message: str | None = None,
     ) -> int:
-        """Append one audit row; returns its ``audit_id``."""
-        current = self.table()
-        top = current.agg(F.max("audit_id")).collect()[0][0]
-        audit_id = int(top or 0) + 1
+        """Append one audit row; returns its ``audit_id``.
+
+        The highest id is read once and then counted on here, under the rule
+        that one loader writes the log at a time.
+        """
+        if self._last_id is None:
+            top = self.table().agg(F.max("audit_id")).collect()[0][0]
+            self._last_id = int(top or 0)
+        audit_id = self._last_id + 1
         row = self.warehouse.spark.createDataFrame(
             [(audit_id, table_name, start_time, end_time, rows_extracted, rows_loaded, status, error_message, utc_wall_clock())],
             AUDIT_SCHEMA,
         )
         self.warehouse.append(self.layer, self.name, row)
+        self._last_id = audit_id
         return audit_id

@@ -178,17 +178,17 @@ def apply_header_batch(spark: SparkSession, folder: str) -> DataFrame:
     batch = _batch(spark, folder, "INVOICE1")
     rows = 0
     if not batch.isEmpty():
-        staged = stage_batch(loader.warehouse, "INVOICE1", batch)
-        rows = apply_batch(loader.warehouse, "INVOICE1", staged, "id", staged.count())
+        staged, staged_rows = stage_batch(loader.warehouse, "INVOICE1", batch)
+        rows = apply_batch(loader.warehouse, "INVOICE1", staged, "id", staged_rows)
     return spark.createDataFrame([("INVOICE1", rows)], "target_table string, rows_loaded bigint")
 
 
 def stage_header_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the INVOICE1 stage table with the pending batch; report its row count."""
     wh = open_snapshot(spark, folder)
-    staged = stage_batch(wh, "INVOICE1", _batch(spark, folder, "INVOICE1"))
+    _, rows = stage_batch(wh, "INVOICE1", _batch(spark, folder, "INVOICE1"))
     name = stage_table_name("INVOICE1")
-    return spark.createDataFrame([(name, staged.count())], "stage_table string, rows bigint")
+    return spark.createDataFrame([(name, rows)], "stage_table string, rows bigint")
 
 
 def keyed_header_upsert(spark: SparkSession, folder: str) -> DataFrame:

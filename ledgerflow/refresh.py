@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.bronze import BronzeLoader, LoadOutcome
 from ledgerflow.operators.quality import ChecksFailed, enforce
@@ -27,12 +30,15 @@ GOLD_MODELS = ("dim_customer", "dim_item", "fact_sales")
 
 def publish_silver(warehouse: Warehouse) -> dict[str, int]:
     """Create or replace the silver views over the bronze tables; returns their row counts."""
-    counts = {}
     for model in SILVER_MODELS:
         bronze_table = warehouse.qualified("bronze", silver.SILVER_SOURCES[model])
         warehouse.publish_view("silver", model, silver.view_sql(model, bronze_table))
-        counts[model] = warehouse.read("silver", model).count()
-    return counts
+    # One job counts all three views.
+    counts = reduce(
+        DataFrame.unionByName,
+        [warehouse.read("silver", m).agg(F.lit(m).alias("model"), F.count(F.lit(1)).alias("rows")) for m in SILVER_MODELS],
+    ).collect()
+    return {r["model"]: int(r["rows"]) for r in counts}
 
 
 def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -58,15 +64,13 @@ def publish_gold(warehouse: Warehouse) -> dict[str, int]:
     stg_customer = warehouse.read("silver", "stg_customer")
     stg_invoice1 = warehouse.read("silver", "stg_invoice1")
     stg_invoice2 = warehouse.read("silver", "stg_invoice2")
-    warehouse.replace("gold", "dim_customer", gold.dim_customer(stg_customer))
-    items, item_rows = gold.dim_item_counted(stg_invoice2)
-    warehouse.replace("gold", "dim_item", items)
+    counts = {"dim_customer": warehouse.replace("gold", "dim_customer", gold.dim_customer(stg_customer))}
+    items, _ = gold.dim_item_counted(stg_invoice2)
+    counts["dim_item"] = warehouse.replace("gold", "dim_item", items)
     dim_customer = warehouse.read("gold", "dim_customer")
     dim_item = warehouse.read("gold", "dim_item")
-    counts = {"dim_customer": dim_customer.count(), "dim_item": item_rows}
     fact = gold.fact_sales(stg_invoice2, stg_invoice1, dim_customer, dim_item, counts["dim_customer"], counts["dim_item"])
-    warehouse.replace("gold", "fact_sales", fact)
-    counts["fact_sales"] = warehouse.read("gold", "fact_sales").count()
+    counts["fact_sales"] = warehouse.replace("gold", "fact_sales", fact)
     return counts
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,17 +112,19 @@ class Warehouse:
         self.create_layers((layer,))
         self._point(layer, name, location)
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> str:
-        """Replace a table's contents in full; returns the new version's folder.
+    def replace(self, layer: str, name: str, df: DataFrame) -> int:
+        """Replace a table's contents in full; returns the number of rows written.
 
         The write completes before the table is switched, so a failure leaves
-        the previous version in place.  ``df`` may read the table itself.
+        the previous version in place.  ``df`` may read the table itself.  The
+        row count is observed during the write, not by another pass.
         """
         self.create_layers((layer,))
         location = self._new_location(layer, name)
-        df.write.mode("errorifexists").parquet(location)
+        written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         self._point(layer, name, location)
-        return location
+        return int(written.get.get("rows", 0))
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Append rows to a table; existing rows are never rewritten."""
