@@ -128,8 +128,13 @@ class BronzeLoader:
         cursors: CursorStore | None = None,
         audit: AuditLog | None = None,
         hook: Callable[[str, str], None] | None = None,
+        fix_upper_bound: bool = True,
     ):
         self.warehouse = warehouse
+        # Read the source's highest cursor first and bound the batch by it, so
+        # a source read as several partition queries (JDBC) cannot let the
+        # saved cursor pass a change one partition missed.
+        self.fix_upper_bound = fix_upper_bound
         self.cursors = cursors or CursorStore(warehouse)
         self.audit = audit or AuditLog(warehouse)
         # hook(step, target) is called after "staged", "upserted" and "cursor_saved".
@@ -145,7 +150,7 @@ class BronzeLoader:
         after = before or INITIAL_CURSOR
         if lookback is not None:
             after = cursor_text(parse_cursor_text(after) - lookback)
-        batch = incremental_scan(source, spec.cursor, after)
+        batch = self._changes(source, spec, after)
         outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=before, cursor_after=before)
         try:
             gate = self._stage_and_gate(spec, batch)
@@ -174,6 +179,15 @@ class BronzeLoader:
             raise LoadFailed(f"validation failed for {spec.source_name}: " + "; ".join(outcome.messages), [outcome])
         return outcome
 
+    def _changes(self, source: DataFrame, spec: LoadSpec, after: str) -> DataFrame:
+        """The change batch after ``after``, bounded above by the source's current maximum."""
+        if not self.fix_upper_bound:
+            return incremental_scan(source, spec.cursor, after)
+        top = source.agg(F.max(spec.cursor)).collect()[0][0]
+        if top is None:
+            return source.limit(0)
+        return window_scan(source, spec.cursor, after, cursor_text(top))
+
     def _stage_and_gate(self, spec: LoadSpec, batch: DataFrame) -> GateResult:
         if batch.isEmpty():
             return GateResult(True, [NO_RECORDS], 0, 0, 0, None)
@@ -208,7 +222,7 @@ class BronzeLoader:
         """
         start = utc_wall_clock()
         before = self.cursors.get(spec.target)
-        batch = incremental_scan(source, spec.cursor, before or INITIAL_CURSOR)
+        batch = self._changes(source, spec, before or INITIAL_CURSOR)
         # Work on the staged copy under the source's column names.
         staged = stage_batch(self.warehouse, spec.target, batch)[0].toDF(*batch.columns)
         key = resolve_column(staged, spec.key)
