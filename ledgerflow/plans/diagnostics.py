@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.cursor import cursor_literal
 from ledgerflow.functions.dates import parse_date_text
 from ledgerflow.functions.text import trim_spaces
+from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.operators.upsert import change_counts
 from ledgerflow.sources.scans import cursor_type, incremental_scan
 
@@ -153,12 +154,25 @@ def cursor_lag(source: DataFrame, saved: str, table_name: str, cursor: str = "la
 
 
 def repeated_rows(source: DataFrame, key: str = "id") -> DataFrame:
-    """Ids on two or more rows, with the number of distinct versions among them."""
-    everything = F.struct(*[F.col(c) for c in source.columns])
-    grouped = source.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).cast("long").alias("copies"), F.count_distinct(everything).cast("long").alias("versions")
+    """Ids on two or more rows, with the number of distinct versions among them.
+
+    The repeated ids are found first by shuffling the key alone; only rows of
+    those ids are then compared in full (the id set is broadcast when its
+    measured size allows), so the whole-row comparison never shuffles the
+    whole table.
+    """
+    repeated = (
+        source.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).cast("long").alias("copies"))
+        .where(F.col("copies") >= 2)
     )
-    return grouped.where(F.col("copies") >= 2).select(F.col(key).alias("id"), "copies", "versions")
+    found = repeated.count()
+    ids = F.broadcast(repeated) if fits_broadcast(repeated, found) else repeated
+    everything = F.struct(*[F.col(c) for c in source.columns])
+    rows = source.join(ids, key, "inner")
+    grouped = rows.groupBy(key, "copies").agg(F.count_distinct(everything).cast("long").alias("versions"))
+    return grouped.select(F.col(key).alias("id"), "copies", "versions")
 
 
 def audit_run_summary(audit: DataFrame) -> DataFrame:
