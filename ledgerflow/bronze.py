@@ -179,17 +179,22 @@ class BronzeLoader:
             raise LoadFailed(f"validation failed for {spec.source_name}: " + "; ".join(outcome.messages), [outcome])
         return outcome
 
-    def _changes(self, source: DataFrame, spec: LoadSpec, after: str) -> DataFrame:
-        """The change batch after ``after``, bounded above by the source's current maximum."""
+    def _changes(self, source: DataFrame, spec: LoadSpec, after: str) -> DataFrame | None:
+        """The change batch after ``after``, bounded above by the source's current maximum.
+
+        Returns None when the batch is known to be empty: the bound already
+        shows that nothing is newer than ``after``.
+        """
         if not self.fix_upper_bound:
             return incremental_scan(source, spec.cursor, after)
         top = source.agg(F.max(spec.cursor)).collect()[0][0]
-        if top is None:
-            return source.limit(0)
+        if top is None or top <= parse_cursor_text(after):
+            return None
         return window_scan(source, spec.cursor, after, cursor_text(top))
 
-    def _stage_and_gate(self, spec: LoadSpec, batch: DataFrame) -> GateResult:
-        if batch.isEmpty():
+    def _stage_and_gate(self, spec: LoadSpec, batch: DataFrame | None) -> GateResult:
+        # A batch bounded by the source maximum is known to hold that row.
+        if batch is None or (not self.fix_upper_bound and batch.isEmpty()):
             return GateResult(True, [NO_RECORDS], 0, 0, 0, None)
         staged, _ = stage_batch(self.warehouse, spec.target, batch)
         self.hook("staged", spec.target)
@@ -223,6 +228,8 @@ class BronzeLoader:
         start = utc_wall_clock()
         before = self.cursors.get(spec.target)
         batch = self._changes(source, spec, before or INITIAL_CURSOR)
+        if batch is None:
+            batch = source.limit(0)
         # Work on the staged copy under the source's column names.
         staged = stage_batch(self.warehouse, spec.target, batch)[0].toDF(*batch.columns)
         key = resolve_column(staged, spec.key)
@@ -268,7 +275,7 @@ class BronzeLoader:
             start = utc_wall_clock()
             end = position + step
             batch = window_scan(source, spec.cursor, cursor_text(position), cursor_text(end), include_lower=first)
-            gate = self._stage_and_gate(spec, batch)
+            gate = self._stage_and_gate(spec, None if batch.isEmpty() else batch)
             outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", gate.rows, 0, gate.messages, saved, saved)
             if not gate.valid:
                 outcome.status = "FAILED"

@@ -68,10 +68,15 @@ def saved_cursor_or_initial(cursors: DataFrame | None, target: str) -> str:
 
 
 class CursorStore:
-    """The cursor table kept in a warehouse layer."""
+    """The cursor table kept in a warehouse layer.
+
+    The table holds one small row per target; it is read once and then kept
+    current by :meth:`save` (one loader writes it at a time).
+    """
 
     def __init__(self, warehouse: Warehouse, layer: str = "bronze", name: str = "etl_watermark"):
         self.warehouse, self.layer, self.name = warehouse, layer, name
+        self._values: dict[str, str] | None = None
 
     def ensure(self) -> None:
         self.warehouse.create_empty(self.layer, self.name, CURSOR_SCHEMA)
@@ -82,7 +87,11 @@ class CursorStore:
         return self.warehouse.read(self.layer, self.name)
 
     def get(self, target: str) -> str | None:
-        return saved_cursor(self.table(), target)
+        if self._values is None:
+            table = self.table()
+            rows = [] if table is None else table.select("table_name", "last_watermark_value").collect()
+            self._values = {r[0].upper(): r[1] for r in rows}
+        return self._values.get(target.upper())
 
     def save(self, target: str, column: str, value: str, at: datetime | None = None) -> None:
         """Upsert the cursor row of ``target``; other targets' rows are kept as they are."""
@@ -92,6 +101,8 @@ class CursorStore:
         row = spark.createDataFrame([(target.upper(), column.upper(), value, at or utc_wall_clock())], CURSOR_SCHEMA)
         others = current.where(F.upper(F.col("table_name")) != target.upper())
         self.warehouse.replace(self.layer, self.name, others.unionByName(row.select(*current.columns)))
+        if self._values is not None:
+            self._values[target.upper()] = value
 
 
 class AuditLog:
