@@ -144,8 +144,18 @@ def relationship_violations(child: DataFrame, fk: str, parent: DataFrame, pk: st
 
 
 def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """One row, ``failures``: child rows with a non-NULL key absent from the parent."""
-    return relationship_violations(child, fk, parent, pk).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+    """One row, ``failures``: child rows with a non-NULL key absent from the parent.
+
+    Child keys are counted before the anti-join, so partial aggregation
+    collapses a hot key to one row per map task and the join sees each key
+    once.
+    """
+    per_key = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("__child_key")).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
+    parent_keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    missing = per_key.join(parent_keys, F.col("__child_key") == F.col("__parent_key"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("failures"))
 
 
 @dataclass(frozen=True)

@@ -170,3 +170,12 @@ def test_unique_check_counts_values_not_rows(spark):
 
 def test_gate_passes_unique_ids(spark):
     assert evaluate_gate(_ids(spark, [1, 2, 3]), "id", "t").messages == ["Validation passed"]
+
+
+def test_relationship_failures_count_child_rows(spark):
+    from ledgerflow.operators.quality import relationship_failures, relationship_violations
+
+    child = _ids(spark, [1, 1, 1, 2, None, 3, 5, 5])
+    parent = _ids(spark, [1, None])
+    assert relationship_failures(child, "id", parent, "id").collect()[0]["failures"] == 4
+    assert sorted(r["id"] for r in relationship_violations(child, "id", parent, "id").collect()) == [2, 3, 5, 5]
