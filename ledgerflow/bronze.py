@@ -33,6 +33,7 @@ from ledgerflow.control import AuditLog, CursorStore, utc_wall_clock
 from ledgerflow.functions.cursor import INITIAL_CURSOR
 from ledgerflow.operators.columns import fold_columns, ingestion_stamp, resolve_column, utc_now
 from ledgerflow.operators.quality import NO_RECORDS, GateResult, evaluate_gate
+from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.operators.upsert import keyed_upsert
 from ledgerflow.sales import LoadSpec
 from ledgerflow.sources.scans import incremental_scan, snapshot_scan, window_scan
@@ -236,6 +237,8 @@ class BronzeLoader:
         keyed = staged.where(F.col(key).isNotNull())
         counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
         repeated = counts.where(F.col("__copies") > 1).select(key)
+        found = repeated.count()
+        repeated = F.broadcast(repeated) if fits_broadcast(repeated, found) else repeated
         bad = staged.where(F.col(key).isNull()).withColumn("reason", F.lit("null_id")).unionByName(
             keyed.join(repeated, key, "left_semi").withColumn("reason", F.lit("duplicate_id"))
         )

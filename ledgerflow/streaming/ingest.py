@@ -11,11 +11,13 @@ dimension table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.text import standardize_name, trim_spaces
+from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.warehouse import Warehouse
 
 
@@ -49,10 +51,24 @@ def upsert_newest(warehouse: Warehouse, layer: str, table: str, key: str, cursor
             condition = F.expr(f"{target}.`{key}` = __batch.`{key}`")
             newest.mergeInto(f"{warehouse.schema(layer)}.{table.lower()}", condition).whenMatched(newer).updateAll().whenNotMatched().insertAll().merge()
             return
-        if warehouse.exists(layer, table):
+        if not warehouse.exists(layer, table):
+            warehouse.replace(layer, table, _newest_per_key(rows, key, cursor))
+            return
+        # Only the keys this micro-batch carries are compared with the table;
+        # the rest of the table is carried over without a shuffle.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             current = warehouse.read(layer, table)
-            rows = current.unionByName(rows.select(*current.columns))
-        warehouse.replace(layer, table, _newest_per_key(rows, key, cursor))
+            newest = _newest_per_key(rows.select(*current.columns), key, cursor)
+            keys = newest.select(key)
+            count = keys.count()
+            keys = F.broadcast(keys) if fits_broadcast(keys, count) else keys
+            touched = current.join(keys, key, "left_semi")
+            winners = _newest_per_key(touched.unionByName(newest), key, cursor)
+            kept = current.join(keys, key, "left_anti")
+            warehouse.replace(layer, table, kept.unionByName(winners))
+        finally:
+            batch.unpersist()
 
     return merge
 
@@ -108,11 +124,19 @@ def upsert_by_code(warehouse: Warehouse, layer: str, table: str, key: str):
     """A ``foreachBatch`` function: replace the rows of the codes a micro-batch updated."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        if warehouse.exists(layer, table):
+        if not warehouse.exists(layer, table):
+            warehouse.replace(layer, table, batch)
+            return
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             current = warehouse.read(layer, table)
-            kept = current.join(batch.select(key), current[key].eqNullSafe(batch[key]), "left_anti")
-            batch = kept.unionByName(batch.select(*current.columns))
-        warehouse.replace(layer, table, batch)
+            codes = batch.select(F.col(key).alias("__code"))
+            count = codes.count()
+            codes = F.broadcast(codes) if fits_broadcast(codes, count) else codes
+            kept = current.join(codes, current[key].eqNullSafe(codes["__code"]), "left_anti")
+            warehouse.replace(layer, table, kept.unionByName(batch.select(*current.columns)))
+        finally:
+            batch.unpersist()
 
     return merge
 
