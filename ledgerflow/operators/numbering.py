@@ -27,16 +27,29 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, num_partitions
     return number_rows_counted(df, order_by, name, num_partitions)[0]
 
 
+# Rows per range partition when the caller does not fix the partition count.
+ROWS_PER_PARTITION = 2_000_000
+
+
 def number_rows_counted(
     df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None
 ) -> tuple[DataFrame, int]:
-    """:func:`number_rows`, also returning the number of rows (known from the offsets)."""
+    """:func:`number_rows`, also returning the number of rows (known from the offsets).
+
+    Without ``num_partitions`` the range partitions hold about
+    :data:`ROWS_PER_PARTITION` rows each, at most ``spark.sql.shuffle.partitions``
+    of them, so a small input is not spread over thousands of tiny partitions.
+    """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read twice, by the range sampling job and by the checkpoint
-    # job; keeping it between the two avoids computing it twice.
+    # The input is read by the range sampling job and by the checkpoint job;
+    # keeping it between the two avoids computing it twice.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if num_partitions:
+            parts = num_partitions
+        else:
+            ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            parts = max(1, min(ceiling, -(-source.count() // ROWS_PER_PARTITION)))
         ranged = source.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
         pinned = ranged.checkpoint(eager=True)
     finally:
