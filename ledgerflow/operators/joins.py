@@ -1,10 +1,20 @@
 """Key lookups against a dimension.
 
-A lookup is a left join on one business code: a miss keeps the row with NULL
-dimension columns, and a NULL code matches nothing.  The dimension is
-broadcast only when its row count is known and its estimated size is under a
-limit; otherwise the join is left to the planner, and adaptive execution splits
-a hot key on the preserved side.
+A lookup joins rows to a dimension that has at most one row per key: a left
+lookup keeps a miss with NULL dimension columns, and a NULL key matches
+nothing.
+
+* The dimension is broadcast only when its row count is known and its
+  estimated size is under a limit.
+* Otherwise the join shuffles, and a key holding a large share of the rows
+  (a walk-in customer account, a best-selling item) would land in one task.
+  Adaptive execution can split such a partition only when both join sides are
+  fresh shuffles, which is not the case when the dimension comes out of a
+  window or grouping on the same key.  So the lookup splits hot keys itself:
+  keys with at least ``hot_rows`` rows on the left (found by a grouping with
+  partial aggregation; there are at most ``rows / hot_rows`` of them) are
+  joined against the dimension rows of just those keys, broadcast; all other
+  rows take the shuffled join.  Rows with a NULL key skip the join.
 """
 
 from __future__ import annotations
@@ -15,6 +25,8 @@ from pyspark.sql import types as T
 
 # Broadcast limit for a dimension, in estimated bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# A key with at least this many rows on the looked-up side is joined by broadcast.
+DEFAULT_HOT_ROWS = 1_000_000
 
 _TYPE_BYTES = {
     T.LongType: 8,
@@ -44,6 +56,13 @@ def fits_broadcast(df: DataFrame, rows: int | None, limit_bytes: int = DEFAULT_B
     return rows is not None and rows * estimated_row_bytes(df.schema) <= limit_bytes
 
 
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, int]:
+    """Non-NULL values of ``key`` on at least ``min_rows`` rows, and how many there are."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__key_rows"))
+    hot = counts.where(F.col("__key_rows") >= min_rows).select(F.col(key).alias("__hot_key"))
+    return hot, hot.count()
+
+
 def lookup(
     left: DataFrame,
     dim: DataFrame,
@@ -52,11 +71,40 @@ def lookup(
     how: str = "left",
     dim_rows: int | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Join ``dim`` to ``left`` on ``left[left_key] == dim[dim_key]``.
+    """Join ``dim`` (one row per ``dim_key``) to ``left`` on ``left[left_key] == dim[dim_key]``.
 
-    Column names of the two sides must not overlap except through the caller's
-    renaming; the condition is explicit, so both key columns stay available.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  The two key
+    columns must have different names (rename the dimension's), so both stay
+    available after the join.  ``hot_rows=None`` turns hot-key splitting off.
     """
-    right = F.broadcast(dim) if fits_broadcast(dim, dim_rows, broadcast_bytes) else dim
-    return left.join(right, left[left_key] == right[dim_key], how)
+    if left_key == dim_key:
+        raise ValueError("rename the dimension key so that it differs from the looked-up column")
+
+    def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
+        return lhs.join(rhs, F.col(left_key) == F.col(dim_key), how)
+
+    if fits_broadcast(dim, dim_rows, broadcast_bytes):
+        return join(left, F.broadcast(dim))
+    if hot_rows is None or how not in ("left", "inner", "left_semi", "left_anti"):
+        return join(left, dim)
+    hot, found = hot_keys(left, left_key, hot_rows)
+    if found == 0:
+        return join(left, dim)
+    hot = F.broadcast(hot)
+    keyed = left.where(F.col(left_key).isNotNull())
+    left_hot = keyed.join(hot, F.col(left_key) == F.col("__hot_key"), "left_semi")
+    left_cold = keyed.join(hot, F.col(left_key) == F.col("__hot_key"), "left_anti")
+    dim_hot = dim.join(hot, F.col(dim_key) == F.col("__hot_key"), "left_semi")
+    parts = [join(left_hot, F.broadcast(dim_hot)), join(left_cold, dim)]
+    if how in ("left", "left_anti"):
+        # A NULL key matches nothing: the row is kept as a miss without joining.
+        unkeyed = left.where(F.col(left_key).isNull())
+        if how == "left":
+            unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields])
+        parts.append(unkeyed)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

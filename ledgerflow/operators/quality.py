@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import resolve_column
+from ledgerflow.operators.joins import lookup
 
 NO_RECORDS = "No new records found"
 PASSED = "Validation passed"
@@ -138,9 +139,12 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 
 def relationship_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
-    parent_keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
-    return child.where(F.col(fk).isNotNull()).join(parent_keys, F.col(fk) == F.col("__parent_key"), "left_anti")
+    """Child rows whose non-NULL key has no parent row.
+
+    The anti-join splits hot child keys (see :func:`ledgerflow.operators.joins.lookup`).
+    """
+    parent_keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    return lookup(child.where(F.col(fk).isNotNull()), parent_keys, fk, "__parent_key", "left_anti")
 
 
 def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.cursor import cursor_literal
 from ledgerflow.functions.dates import parse_date_text
 from ledgerflow.functions.text import trim_spaces
-from ledgerflow.operators.joins import fits_broadcast
+from ledgerflow.operators.joins import fits_broadcast, lookup
 from ledgerflow.operators.upsert import change_counts
 from ledgerflow.sources.scans import cursor_type, incremental_scan
 
@@ -30,8 +30,9 @@ def orphan_lines(stg_invoice2: DataFrame, stg_invoice1: DataFrame) -> DataFrame:
 
 def unknown_customers(stg_invoice1: DataFrame, stg_invoice2: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Header customer codes missing from the dimension, with invoice, line and amount totals."""
-    known = dim_customer.select("customer_code")
-    headers = stg_invoice1.where(F.col("customer_code").isNotNull()).join(known, "customer_code", "left_anti")
+    known = dim_customer.select(F.col("customer_code").alias("dim_customer_code"))
+    headers = stg_invoice1.where(F.col("customer_code").isNotNull())
+    headers = lookup(headers, known, "customer_code", "dim_customer_code", "left_anti")
     headers = headers.select("invoice_no", "customer_code")
     # Lines are reduced to one row per invoice before meeting the headers.
     per_invoice = stg_invoice2.groupBy("invoice_no").agg(

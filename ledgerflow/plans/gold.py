@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.grouping import attributes_per_key
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import DEFAULT_HOT_ROWS, lookup
 from ledgerflow.operators.latest import latest_per_key, newest_first
 from ledgerflow.operators.numbering import number_rows_counted
 
@@ -60,7 +60,12 @@ def dim_item_counted(stg_invoice2: DataFrame, num_partitions: int | None = None)
     return numbered.select(*DIM_ITEM_COLUMNS), rows
 
 
-def headers_with_customer(stg_invoice1: DataFrame, dim_customer: DataFrame, dim_customer_rows: int | None = None) -> DataFrame:
+def headers_with_customer(
+    stg_invoice1: DataFrame,
+    dim_customer: DataFrame,
+    dim_customer_rows: int | None = None,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Each cleaned header with the customer dimension looked up by code.
 
     Columns: invoice_id, invoice_no, invoice_date, customer_code (the
@@ -69,7 +74,7 @@ def headers_with_customer(stg_invoice1: DataFrame, dim_customer: DataFrame, dim_
     """
     dim = dim_customer.select("customer_id", F.col("customer_code").alias("dim_customer_code"))
     headers = stg_invoice1.select("invoice_id", "invoice_no", "invoice_date", "customer_code")
-    return lookup(headers, dim, "customer_code", "dim_customer_code", "left", dim_customer_rows)
+    return lookup(headers, dim, "customer_code", "dim_customer_code", "left", dim_customer_rows, hot_rows=hot_rows)
 
 
 def header_line_pairs(stg_invoice2: DataFrame, stg_invoice1: DataFrame) -> DataFrame:
@@ -86,15 +91,18 @@ def fact_sales(
     dim_item: DataFrame,
     dim_customer_rows: int | None = None,
     dim_item_rows: int | None = None,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Lines joined to their header, with customer and item keys looked up.
 
     The customer lookup runs at header grain, before the line join: the header
     table is several times smaller than the lines, and a customer holding many
     invoices (a walk-in account) is then a hot key among headers only.  The
-    line join itself is on invoice number, which no key dominates.
+    line join itself is on invoice number; both of its sides are fresh
+    shuffles, so adaptive execution can split a hot number.  Both lookups
+    split hot keys (see :func:`ledgerflow.operators.joins.lookup`).
     """
-    headers = headers_with_customer(stg_invoice1, dim_customer, dim_customer_rows).select(
+    headers = headers_with_customer(stg_invoice1, dim_customer, dim_customer_rows, hot_rows).select(
         "invoice_no", "invoice_id", "invoice_date", "customer_id", F.col("dim_customer_code").alias("customer_code")
     )
     lines = stg_invoice2.select(
@@ -102,5 +110,5 @@ def fact_sales(
     )
     joined = lines.join(headers, "invoice_no", "inner")
     items = dim_item.select("item_key", F.col("item_code").alias("dim_item_code"))
-    with_items = lookup(joined, items, "item_code", "dim_item_code", "left", dim_item_rows)
+    with_items = lookup(joined, items, "item_code", "dim_item_code", "left", dim_item_rows, hot_rows=hot_rows)
     return with_items.select(*FACT_SALES_COLUMNS)
