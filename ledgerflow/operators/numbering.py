@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import lookup
+
 _PID = "__partition_id"
 _MID = "__row_tag"
 
@@ -74,12 +76,21 @@ def number_rows_counted(
 def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = True, num_partitions: int | None = None) -> DataFrame:
     """Competition rank: 1 + the number of rows with a strictly better ``value``; ties share a rank.
 
-    Rows are numbered in value order by :func:`number_rows` (equal values land
-    in the same range partition), and each value's rank is its smallest
-    position, found by a grouping on the value and joined back.
+    Rows are numbered in value order by :func:`number_rows`, with a hash of the
+    whole row as tie-breaker so that a value shared by many rows spreads over
+    several range partitions.  Each value's rank is its smallest position,
+    found by a grouping (partial aggregation collapses a hot value) and joined
+    back by a lookup that splits hot values.  NULL values rank last.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    positions = number_rows(df, [order], "__position", num_partitions)
+    tie_break = F.xxhash64(*[F.col(c) for c in df.columns])
+    positions = number_rows(df, [order, tie_break], "__position", num_partitions)
     firsts = positions.groupBy(F.col(value).alias("__value")).agg(F.min("__position").alias(name))
-    ranked = positions.join(firsts, positions[value].eqNullSafe(firsts["__value"]), "inner")
-    return ranked.drop("__value", "__position")
+    valued = lookup(
+        positions.where(F.col(value).isNotNull()), firsts.where(F.col("__value").isNotNull()), value, "__value", "inner"
+    ).drop("__value")
+    null_rank = firsts.where(F.col("__value").isNull()).select(name).collect()
+    unvalued = positions.where(F.col(value).isNull()).withColumn(
+        name, F.lit(null_rank[0][0] if null_rank else None).cast("long")
+    )
+    return valued.unionByName(unvalued).drop("__position")

@@ -48,6 +48,9 @@ def snapshot_scan(source: DataFrame) -> DataFrame:
 def ordered_changes(batch: DataFrame, cursor_column: str, position_column: str = "position") -> DataFrame:
     """Number a change batch 1..n in ascending cursor order (ties in any order).
 
-    The numbering is range-partitioned, not a single-partition window.
+    The numbering is range-partitioned, not a single-partition window; a hash
+    of the row breaks ties, so many rows sharing one cursor value still spread
+    over several partitions.
     """
-    return number_rows(batch, [F.col(cursor_column).asc_nulls_first()], position_column)
+    tie_break = F.xxhash64(*[F.col(c) for c in batch.columns])
+    return number_rows(batch, [F.col(cursor_column).asc_nulls_first(), tie_break], position_column)

@@ -52,11 +52,12 @@ def test_numbering_equals_global_window(spark, codes, parts):
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.integers(0, 6), min_size=1, max_size=40), parts=st.integers(1, 5))
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=1, max_size=40), parts=st.integers(1, 5))
 def test_rank_equals_window_rank(spark, values, parts):
     df = spark.createDataFrame(list(enumerate(values)), "i long, v long")
     got = {r["i"]: r["rank"] for r in rank_by(df, "v", "rank", num_partitions=parts).collect()}
-    want = {r["i"]: r["rank"] for r in df.select("i", F.rank().over(Window.orderBy(F.col("v").desc())).alias("rank")).collect()}
+    ordered = Window.orderBy(F.col("v").desc_nulls_last())
+    want = {r["i"]: r["rank"] for r in df.select("i", F.rank().over(ordered).alias("rank")).collect()}
     assert got == want
 
 
