@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import DEFAULT_HOT_ROWS, lookup
 
 _PID = "__partition_id"
 _MID = "__row_tag"
@@ -84,10 +84,17 @@ def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = Tr
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     tie_break = F.xxhash64(*[F.col(c) for c in df.columns])
-    positions = number_rows(df, [order, tie_break], "__position", num_partitions)
+    positions, total = number_rows_counted(df, [order, tie_break], "__position", num_partitions)
     firsts = positions.groupBy(F.col(value).alias("__value")).agg(F.min("__position").alias(name))
+    # No value can be hot when the whole input is smaller than the threshold.
+    hot_rows = DEFAULT_HOT_ROWS if total >= DEFAULT_HOT_ROWS else None
     valued = lookup(
-        positions.where(F.col(value).isNotNull()), firsts.where(F.col("__value").isNotNull()), value, "__value", "inner"
+        positions.where(F.col(value).isNotNull()),
+        firsts.where(F.col("__value").isNotNull()),
+        value,
+        "__value",
+        "inner",
+        hot_rows=hot_rows,
     ).drop("__value")
     null_rank = firsts.where(F.col("__value").isNull()).select(name).collect()
     unvalued = positions.where(F.col(value).isNull()).withColumn(
