@@ -22,12 +22,14 @@ BUCKET_BITS = 20
 TOXIC_ROWS = 6_000
 UNLABELLED_ROWS = 14_000
 #: A word is evidence if it is in at least so many known toxic texts, and its
-#: share there is at least so many times its share among all texts.
+#: share there is at least so many times its share among all texts, and so many
+#: standard deviations above it.
 MIN_TEXTS = 3
 MIN_LIFT = 2.5
+MIN_DEVIATIONS = 5.0
 STEPS = 400
 RATE = 0.1
-SHRINK = 1e-4
+SHRINK = 1e-5
 
 _LOWER = lower_case_table()
 _WORD_BYTES = letter_digit_table()
@@ -61,8 +63,11 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     """Buckets of telling words, their weights and the bias."""
     in_toxic = np.bincount(np.concatenate([np.zeros(0, np.int64), *toxic]), minlength=1 << BUCKET_BITS)
     in_all = np.bincount(np.concatenate([np.zeros(0, np.int64), *unlabelled]), minlength=1 << BUCKET_BITS)
-    lift = (in_toxic / max(1, len(toxic))) / ((in_all + 1) / (len(unlabelled) + 1))
-    telling = np.flatnonzero((in_toxic >= MIN_TEXTS) & (lift >= MIN_LIFT))
+    usual = (in_all + 1) / (len(unlabelled) + 2)
+    expected = len(toxic) * usual
+    deviations = (in_toxic - expected) / np.sqrt(expected * (1 - usual))
+    telling = (in_toxic >= MIN_TEXTS) & (in_toxic >= MIN_LIFT * expected) & (deviations >= MIN_DEVIATIONS)
+    telling = np.flatnonzero(telling)
     place = np.full(1 << BUCKET_BITS, -1)
     place[telling] = np.arange(len(telling))
     groups = []
@@ -84,10 +89,11 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
 
     for step in range(1, STEPS + 1):
         known, others = outputs(groups[0]), outputs(groups[1])
-        # Logistic losses of taking a text as toxic or as clean.
-        clean_risk = -np.log(1 - others + 1e-12).mean() + prior * np.log(1 - known + 1e-12).mean()
-        clean = gradient(groups[1], others) - prior * gradient(groups[0], known)
-        change = prior * gradient(groups[0], known - 1) + clean if clean_risk >= 0 else -clean
+        # The sigmoid loss is bounded, so a few sure texts cannot outweigh the rest.
+        slope = [values * (1 - values) for values in (known, others)]
+        clean_risk = others.mean() - prior * known.mean()
+        clean = gradient(groups[1], slope[1]) - prior * gradient(groups[0], slope[0])
+        change = clean - prior * gradient(groups[0], slope[0]) if clean_risk >= 0 else -clean
         change[:-1] += SHRINK * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * change, 0.999 * square + 0.001 * change**2
         weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
