@@ -58,6 +58,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = rows.filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     langs = sorted(counts)
+    if not langs:
+        return [], np.zeros((0, len(ORDERS), 1 << BUCKET_BITS), dtype=np.float32)
     total = sum(counts.values())
     if total > TRAINING_ROWS:
         limit = int(TRAINING_ROWS / total * (1 << 30))

@@ -28,11 +28,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.75
 NAMED_LANGUAGES = 1000
-
-
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(counts, lambda x: x / F.greatest(total, F.lit(1.0)))
+PLACE_BITS = 31
+PLACES = 1 << PLACE_BITS
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
@@ -56,10 +53,21 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     windows = F.when(F.size("words") > 2, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>"))
-    hashed = F.transform(
-        windows,
-        lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")),
+    rows = rows.withColumn(
+        "hashes", F.transform(windows, lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
     )
+    # Part of each hash and the window's place in one number sort fast, and leave
+    # few windows to compare by their whole hash; most texts repeat none at all.
+    some = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    packed = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-PLACES)).bitwiseOR(i.cast("bigint")))
+    rows = rows.withColumn("packed", F.sort_array(F.when(some, packed).otherwise(F.array().cast("array<bigint>"))))
+
+    def same(x, y):
+        return F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)
+
+    likely = F.filter("packed", lambda x, k: same(x, F.get("packed", k - 1)) | same(x, F.get("packed", k + 1)))
+    place = F.transform(likely, lambda x: x.bitwiseAND(F.lit(PLACES - 1)).cast("int"))
+    hashed = F.transform(place, lambda i: F.struct(F.get("hashes", i).alias("hash"), i.alias("at")))
     rows = rows.withColumn("windows", F.sort_array(hashed))
     repeated = F.filter(
         "windows",
@@ -84,18 +92,24 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
         F.regexp_count("text", F.lit("[A-Z]")).alias("upper"),
         F.regexp_count("text", F.lit("[0-9]")).alias("digits"),
         F.regexp_count("text", F.lit(r"[!?.,;:()\[\]/\\=+_~^@-]")).alias("marks"),
-        F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(COMMON_WORDS)).alias("common"),
+        F.transform(
+            F.filter("words", lambda w: F.lower(w).isin(COMMON_WORDS)), lambda w: F.array_position(F.array(*map(F.lit, COMMON_WORDS)), F.lower(w))
+        ).alias("common"),
     )
     letters = F.col("word_chars") - F.col("upper") - F.col("digits") - F.col("marks") - F.col("n_symbols")
     characters = [F.greatest(letters, F.lit(0)), F.col("upper"), F.col("digits"), F.col("marks"), F.col("n_symbols")]
-    known = F.array(*map(F.lit, COMMON_WORDS))
-    common = F.transform(known, lambda k: F.size(F.filter("common", lambda w: w == k)).cast("double"))
-    other = (F.col("n_words") - F.size("common")).cast("double")
+    known = range(1, len(COMMON_WORDS) + 1)
+
+    def histogram(places):
+        found = [F.size(places) - F.size(F.array_remove(places, F.lit(place).cast("bigint"))) for place in known]
+        return F.array(*[c / F.greatest("n_words", F.lit(1)) for c in [*found, F.col("n_words") - F.size(places)]])
+
     counts = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select(
         *counts,
-        _shares(F.array(*[c.cast("double") for c in characters])).alias("characters"),
-        _shares(F.concat(common, F.array(other))).alias("common_words"),
+        F.array(*[c / F.greatest("word_chars", F.lit(1)) for c in characters]).alias("characters"),
+        # Within the lambda the places are a value; outside, each count would find them again.
+        F.get(F.transform(F.array("common"), histogram), F.lit(0)).alias("common_words"),
     )
 
 

@@ -65,7 +65,7 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     in_all = np.bincount(np.concatenate([np.zeros(0, np.int64), *unlabelled]), minlength=1 << BUCKET_BITS)
     usual = (in_all + 1) / (len(unlabelled) + 2)
     expected = len(toxic) * usual
-    deviations = (in_toxic - expected) / np.sqrt(expected * (1 - usual))
+    deviations = (in_toxic - expected) / np.sqrt(np.maximum(expected * (1 - usual), 1e-9))
     telling = (in_toxic >= MIN_TEXTS) & (in_toxic >= MIN_LIFT * expected) & (deviations >= MIN_DEVIATIONS)
     telling = np.flatnonzero(telling)
     place = np.full(1 << BUCKET_BITS, -1)
