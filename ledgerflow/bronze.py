@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.control import AuditLog, CursorStore, utc_wall_clock
-from ledgerflow.functions.cursor import INITIAL_CURSOR
+from ledgerflow.functions.cursor import INITIAL_CURSOR, cursor_literal, highest_cursor
 from ledgerflow.operators.columns import fold_columns, ingestion_stamp, resolve_column, utc_now
 from ledgerflow.operators.quality import NO_RECORDS, GateResult, evaluate_gate
 from ledgerflow.operators.joins import fits_broadcast
@@ -151,18 +151,17 @@ class BronzeLoader:
         after = before or INITIAL_CURSOR
         if lookback is not None:
             after = cursor_text(parse_cursor_text(after) - lookback)
-        batch = self._changes(source, spec, after)
         outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=before, cursor_after=before)
         try:
-            gate = self._stage_and_gate(spec, batch)
+            gate = self._stage_and_gate(spec, self._changes(source, spec, after))
             outcome.rows_extracted = gate.rows
             outcome.messages = gate.messages
             if not gate.valid:
                 outcome.status = "FAILED"
             elif gate.rows > 0:
-                outcome.rows_loaded = apply_batch(
-                    self.warehouse, spec.target, self.warehouse.read(LAYER, stage_table_name(spec.target)), spec.key, gate.rows
-                )
+                staged = self.warehouse.read(LAYER, stage_table_name(spec.target))
+                bootstrap_target(self.warehouse, spec.target, staged)
+                outcome.rows_loaded = apply_batch(self.warehouse, spec.target, staged, spec.key, gate.rows)
                 self.hook("upserted", spec.target)
                 newest = _later(before, cursor_text(gate.max_cursor)) if gate.max_cursor is not None else before
                 if newest is not None and newest != before:
@@ -188,8 +187,9 @@ class BronzeLoader:
         """
         if not self.fix_upper_bound:
             return incremental_scan(source, spec.cursor, after)
-        top = source.agg(F.max(spec.cursor)).collect()[0][0]
-        if top is None or top <= parse_cursor_text(after):
+        newer = incremental_scan(source, spec.cursor, after)
+        top = newer.agg(highest_cursor(newer, spec.cursor)).collect()[0][0]
+        if top is None:
             return None
         return window_scan(source, spec.cursor, after, cursor_text(top))
 
@@ -242,9 +242,14 @@ class BronzeLoader:
         bad = staged.where(F.col(key).isNull()).withColumn("reason", F.lit("null_id")).unionByName(
             keyed.join(repeated, key, "left_semi").withColumn("reason", F.lit("duplicate_id"))
         )
+        # Rows of earlier batches stay; a replayed batch replaces its own.
+        if self.warehouse.exists(LAYER, quarantine_table):
+            held = self.warehouse.read(LAYER, quarantine_table)
+            earlier = held.where(F.col(spec.cursor) <= cursor_literal(before or INITIAL_CURSOR))
+            bad = earlier.unionByName(bad, allowMissingColumns=True)
         self.warehouse.replace(LAYER, quarantine_table, bad)
         good = keyed.join(repeated, key, "left_anti")
-        stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max(spec.cursor).alias("max_cursor")).collect()[0]
+        stats = staged.agg(F.count(F.lit(1)).alias("rows"), highest_cursor(staged, spec.cursor).alias("max_cursor")).collect()[0]
         good_rows = good.count()
         loaded = 0
         if good_rows:
@@ -267,7 +272,8 @@ class BronzeLoader:
         cursor, inclusive.  With one (after a stop) it resumes after it.  A slice
         that fails the gate stops the job, keeping earlier slices.
         """
-        bounds = source.agg(F.min(spec.cursor).alias("lo"), F.max(spec.cursor).alias("hi")).collect()[0]
+        lowest = F.min(spec.cursor).cast("timestamp_ntz").alias("lo")
+        bounds = source.agg(lowest, F.max(spec.cursor).cast("timestamp_ntz").alias("hi")).collect()[0]
         if bounds["hi"] is None:
             return []
         saved = self.cursors.get(spec.target)
@@ -337,7 +343,7 @@ def load_snapshot_then_increment(
         stamped = fold_columns(ingestion_stamp(batch, instant or utc_now(), "_ingested_at"), "upper")
         bootstrap_target(warehouse, spec.target, stamped)
         staged, rows = stage_batch(warehouse, spec.target, stamped)
-        stats = staged.agg(F.max(cursor_column).alias("max_cursor")).collect()[0]
+        stats = staged.agg(highest_cursor(staged, cursor_column).alias("max_cursor")).collect()[0]
         apply_batch(warehouse, spec.target, staged, spec.key, rows)
         value = saved
         if stats["max_cursor"] is not None:

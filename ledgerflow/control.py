@@ -70,13 +70,12 @@ def saved_cursor_or_initial(cursors: DataFrame | None, target: str) -> str:
 class CursorStore:
     """The cursor table kept in a warehouse layer.
 
-    The table holds one small row per target; it is read once and then kept
-    current by :meth:`save` (one loader writes it at a time).
+    The table holds one small row per target and is read afresh each time, so
+    loaders that take turns see each other's cursors.
     """
 
     def __init__(self, warehouse: Warehouse, layer: str = "bronze", name: str = "etl_watermark"):
         self.warehouse, self.layer, self.name = warehouse, layer, name
-        self._values: dict[str, str] | None = None
 
     def ensure(self) -> None:
         self.warehouse.create_empty(self.layer, self.name, CURSOR_SCHEMA)
@@ -87,11 +86,7 @@ class CursorStore:
         return self.warehouse.read(self.layer, self.name)
 
     def get(self, target: str) -> str | None:
-        if self._values is None:
-            table = self.table()
-            rows = [] if table is None else table.select("table_name", "last_watermark_value").collect()
-            self._values = {r[0].upper(): r[1] for r in rows}
-        return self._values.get(target.upper())
+        return saved_cursor(self.table(), target)
 
     def save(self, target: str, column: str, value: str, at: datetime | None = None) -> None:
         """Upsert the cursor row of ``target``; other targets' rows are kept as they are."""
@@ -101,8 +96,6 @@ class CursorStore:
         row = spark.createDataFrame([(target.upper(), column.upper(), value, at or utc_wall_clock())], CURSOR_SCHEMA)
         others = current.where(F.upper(F.col("table_name")) != target.upper())
         self.warehouse.replace(self.layer, self.name, others.unionByName(row.select(*current.columns)))
-        if self._values is not None:
-            self._values[target.upper()] = value
 
 
 class AuditLog:
@@ -110,7 +103,6 @@ class AuditLog:
 
     def __init__(self, warehouse: Warehouse, layer: str = "bronze", name: str = "etl_audit_log"):
         self.warehouse, self.layer, self.name = warehouse, layer, name
-        self._last_id: int | None = None
 
     def ensure(self) -> None:
         self.warehouse.create_empty(self.layer, self.name, AUDIT_SCHEMA)
@@ -131,17 +123,13 @@ class AuditLog:
     ) -> int:
         """Append one audit row; returns its ``audit_id``.
 
-        The highest id is read once and then counted on here, under the rule
-        that one loader writes the log at a time.
+        Ids go on from the highest in the table, under the rule that one loader
+        writes the log at a time.
         """
-        if self._last_id is None:
-            top = self.table().agg(F.max("audit_id")).collect()[0][0]
-            self._last_id = int(top or 0)
-        audit_id = self._last_id + 1
+        audit_id = int(self.table().agg(F.max("audit_id")).collect()[0][0] or 0) + 1
         row = self.warehouse.spark.createDataFrame(
             [(audit_id, table_name, start_time, end_time, rows_extracted, rows_loaded, status, error_message, utc_wall_clock())],
             AUDIT_SCHEMA,
         )
         self.warehouse.append(self.layer, self.name, row)
-        self._last_id = audit_id
         return audit_id

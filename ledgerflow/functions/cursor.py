@@ -7,8 +7,9 @@ the cursor column's type.  The first load starts after ``1900-01-01 00:00:00``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INITIAL_CURSOR = "1900-01-01 00:00:00"
 
@@ -20,6 +21,15 @@ def format_cursor(c: Column | str) -> Column:
     return F.regexp_replace(full, r"\.000000$", "")
 
 
+def highest_cursor(df: DataFrame, column: str) -> Column:
+    """The greatest cursor as the session's wall clock.
+
+    A zoned timestamp would reach Python in the driver's own time zone.
+    """
+    zoned = isinstance(df.select(column).schema[0].dataType, T.TimestampType)
+    return F.max(column).cast("timestamp_ntz") if zoned else F.max(column)
+
+
 def cursor_literal(text: str, data_type: str = "timestamp_ntz") -> Column:
     """A typed literal for a saved cursor.
 

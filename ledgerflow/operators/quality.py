@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.cursor import highest_cursor
 from ledgerflow.operators.columns import resolve_column
 from ledgerflow.operators.joins import lookup
 
@@ -38,7 +39,7 @@ def batch_profile(batch: DataFrame, key: str | None, cursor: str | None = None)
     else:
         aggs += [F.lit(0).cast("long").alias("null_keys"), F.lit(0).cast("long").alias("distinct_keys")]
     if cursor is not None:
-        aggs.append(F.max(F.col(cursor)).alias("max_cursor"))
+        aggs.append(highest_cursor(batch, cursor).alias("max_cursor"))
     prof = batch.agg(*aggs)
     null_group = F.when(F.col("null_keys") > 0, F.lit(1)).otherwise(F.lit(0))
     dup = (F.col("rows") - F.col("distinct_keys") - null_group).cast("long")

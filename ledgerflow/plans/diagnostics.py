@@ -192,10 +192,11 @@ def approx_distinct(c, lg_config_k: int = 14):
 
     Values are compared through their text form, which is one-to-one for a
     column of one type.  With ``lg_config_k`` = 14 the relative standard error
-    is under 1%; sketches merge map-side, so no values are shuffled.
+    is under 1%; sketches merge map-side, so no values are shuffled.  The prefix
+    makes an empty text count, which a sketch would skip.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_config_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_config_k))
 
 
 def source_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:

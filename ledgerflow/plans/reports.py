@@ -80,7 +80,7 @@ def item_sales_rank(fact_sales: DataFrame, top: int = 20) -> DataFrame:
 def approx_distinct_buyers_daily(stg_invoice1: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct buying customer codes per invoice date, from mergeable HLL sketches."""
     rows = stg_invoice1.where(F.col("invoice_date").isNotNull() & F.col("customer_code").isNotNull())
-    sketch = F.hll_sketch_agg("customer_code", lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "customer_code"), lg_config_k)  # sketches skip empty text
     return rows.groupBy("invoice_date").agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_customers"))
 
 

@@ -21,15 +21,17 @@ from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.warehouse import Warehouse
 
 
-def read_file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table of ``folder`` read as a stream of files."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def read_file_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A Parquet table of ``folder``, one file or a folder of part files, read as a
+    stream in micro-batches of about ``batch_bytes``."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes)
+    parts = rows.select("_metadata.file_name").limit(1).collect()
+    if parts and parts[0][0] == f"{table}.parquet":
+        # A stream reads folders, so a single file is picked out of its own.
+        return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return stream.parquet(path)
 
 
 def _newest_per_key(df: DataFrame, key: str, cursor: str) -> DataFrame:

@@ -99,9 +99,18 @@ class Warehouse:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{layer}/{name.lower()}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def _point(self, layer: str, name: str, location: str) -> None:
+    def _point(self, layer: str, name: str, location: str, schema: T.StructType) -> None:
+        """Make the catalog table read ``location``; its columns follow those of the files."""
         q = self.qualified(layer, name)
-        if self.exists(layer, name):
+
+        def columns(schema: T.StructType) -> list[tuple[str, str]]:
+            return [(f.name, f.dataType.simpleString()) for f in schema]
+
+        there = self.exists(layer, name)
+        if there and columns(self.spark.table(q).schema) != columns(schema):
+            self.spark.sql(f"DROP TABLE {q}")  # the entry only: tables with a location keep their files
+            there = False
+        if there:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
@@ -110,7 +119,7 @@ class Warehouse:
     def attach(self, layer: str, name: str, location: str) -> None:
         """Register existing Parquet data as a layer table, without copying it."""
         self.create_layers((layer,))
-        self._point(layer, name, location)
+        self._point(layer, name, location, self.spark.read.parquet(location).schema)
 
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table's contents in full; returns the number of rows written.
@@ -123,7 +132,7 @@ class Warehouse:
         location = self._new_location(layer, name)
         written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        self._point(layer, name, location)
+        self._point(layer, name, location, df.schema)
         return int(written.get.get("rows", 0))
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
@@ -132,7 +141,7 @@ class Warehouse:
             self.replace(layer, name, df)
             return
         location = self.location(layer, name)
-        if not location.startswith(self.root) and not location.startswith("file:" + self.root):
+        if not location.startswith((f"{self.root}/", f"file:{self.root}/")):
             # Data outside the warehouse is read-only to us: take a copy first.
             current = self.read(layer, name)
             staged = current.unionByName(df.select(*current.columns))
