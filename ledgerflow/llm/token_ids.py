@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -51,8 +52,10 @@ class PieceIds(dict):
         self._visible = _visible_bytes()
 
     def __missing__(self, piece: str) -> bytes:
-        visible = "".join(map(self._visible.__getitem__, piece.encode()))
-        ids = np.array([token.id for token in self._tokenize(visible)], dtype=ID_TYPE).tobytes()
+        plain = piece.isascii() and piece.isalnum()  # such bytes stand for themselves
+        visible = piece if plain else "".join(map(self._visible.__getitem__, piece.encode()))
+        tokens = self._tokenize(visible)
+        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(self) < KEPT_PIECES:  # common pieces come early; the rest is encoded again
             self[piece] = ids
         return ids
