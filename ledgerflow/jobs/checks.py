@@ -40,12 +40,13 @@ def headers_without_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return full_report(SalesStar.from_folder(spark, folder).models())
+    star = SalesStar.from_folder(spark, folder)
+    return full_report(star.silver() | star.checked_gold())
 
 
 def silver_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_report(SalesStar.from_folder(spark, folder).models())
+    return silver_report(SalesStar.from_folder(spark, folder).silver())
 
 
 def gold_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_report(SalesStar.from_folder(spark, folder).models())
+    return gold_report(SalesStar.from_folder(spark, folder).checked_gold())

@@ -57,15 +57,25 @@ class SalesStar:
 
         return self._get("fact_sales", build)
 
+    def dated_lines(self) -> DataFrame:
+        """The fact's rows with their header's date, for reports that need no keys."""
+        return gold.invoiced_lines(self.stg_invoice2(), self.stg_invoice1().select("invoice_no", "invoice_id", "invoice_date"))
+
+    def customer_lines(self) -> DataFrame:
+        """The fact's rows without item keys, for reports about customers and invoices."""
+        return gold.invoiced_lines(self.stg_invoice2(), gold.headers_for_lines(self.stg_invoice1(), self.dim_customer()))
+
+    def silver(self) -> dict[str, DataFrame]:
+        return {"stg_customer": self.stg_customer(), "stg_invoice1": self.stg_invoice1(), "stg_invoice2": self.stg_invoice2()}
+
     def models(self) -> dict[str, DataFrame]:
-        return {
-            "stg_customer": self.stg_customer(),
-            "stg_invoice1": self.stg_invoice1(),
-            "stg_invoice2": self.stg_invoice2(),
-            "dim_customer": self.dim_customer(),
-            "dim_item": self.dim_item(),
-            "fact_sales": self.fact_sales(),
-        }
+        gold_models = {"dim_customer": self.dim_customer(), "dim_item": self.dim_item(), "fact_sales": self.fact_sales()}
+        return self.silver() | gold_models
+
+    def checked_gold(self) -> dict[str, DataFrame]:
+        """The gold models for their checks; the fact's checked columns are computed once and checkpointed."""
+        fact = self.fact_sales().select("invoice_line_id", "invoice_no", "amount", "customer_id", "item_key")
+        return {"dim_customer": self.dim_customer(), "dim_item": self.dim_item(), "fact_sales": fact.checkpoint()}
 
 
 # ------------------------------------------------------------------ building blocks

@@ -9,11 +9,11 @@ from ledgerflow.plans import reports as R
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_sales(SalesStar.from_folder(spark, folder).fact_sales())
+    return R.daily_sales(SalesStar.from_folder(spark, folder).dated_lines())
 
 
 def customer_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return R.customer_revenue_rank(SalesStar.from_folder(spark, folder).fact_sales())
+    return R.customer_revenue_rank(SalesStar.from_folder(spark, folder).customer_lines())
 
 
 def item_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def item_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return R.invoice_totals(SalesStar.from_folder(spark, folder).fact_sales())
+    return R.invoice_totals(SalesStar.from_folder(spark, folder).customer_lines())
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def approx_distinct_buyers_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_amount_quantiles(SalesStar.from_folder(spark, folder).fact_sales())
+    return R.approx_amount_quantiles(SalesStar.from_folder(spark, folder).dated_lines())
 
 
 def approx_item_frequency(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ nothing.
   (a walk-in customer account, a best-selling item) would land in one task.
   Adaptive execution can split such a partition only when both join sides are
   fresh shuffles, which is not the case when the dimension comes out of a
-  window or grouping on the same key.  So the lookup splits hot keys itself:
-  keys with at least ``hot_rows`` rows on the left (found by a grouping with
-  partial aggregation; there are at most ``rows / hot_rows`` of them) are
-  joined against the dimension rows of just those keys, broadcast; all other
-  rows take the shuffled join.  Rows with a NULL key skip the join.
+  window or grouping on the same key.  So the lookup splits hot keys itself.
+  One grouping with partial aggregation finds the keys with at least
+  ``hot_rows`` rows on the left.  Their dimension rows, at most
+  ``MAX_HOT_KEYS``, are broadcast; the same pass sends all other rows to the
+  shuffled join.  Rows with a hot or NULL key pass through that join spread
+  evenly, without a match.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key with at least this many rows on the looked-up side is joined by broadcast.
 DEFAULT_HOT_ROWS = 1_000_000
+# Hot keys of one lookup that are broadcast and named to the planner.
+MAX_HOT_KEYS = 10_000
 
 _TYPE_BYTES = {
     T.LongType: 8,
@@ -56,11 +59,14 @@ def fits_broadcast(df: DataFrame, rows: int | None, limit_bytes: int = DEFAULT_B
     return rows is not None and rows * estimated_row_bytes(df.schema) <= limit_bytes
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, int]:
-    """Non-NULL values of ``key`` on at least ``min_rows`` rows, and how many there are."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__key_rows"))
-    hot = counts.where(F.col("__key_rows") >= min_rows).select(F.col(key).alias("__hot_key"))
-    return hot, hot.count()
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
+    """Values of ``key``, NULL included, on at least ``min_rows`` rows.
+
+    If there are more than :data:`MAX_HOT_KEYS`, the most frequent ones: any
+    other key then has less than one in that many of all rows.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__key_rows")).where(F.col("__key_rows") >= min_rows)
+    return [row[0] for row in counts.orderBy(F.desc("__key_rows")).limit(MAX_HOT_KEYS).collect()]
 
 
 def lookup(
@@ -81,30 +87,38 @@ def lookup(
     """
     if left_key == dim_key:
         raise ValueError("rename the dimension key so that it differs from the looked-up column")
-
-    def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        return lhs.join(rhs, F.col(left_key) == F.col(dim_key), how)
-
+    match = F.col(left_key) == F.col(dim_key)
     if fits_broadcast(dim, dim_rows, broadcast_bytes):
-        return join(left, F.broadcast(dim))
+        return left.join(F.broadcast(dim), match, how)
     if hot_rows is None or how not in ("left", "inner", "left_semi", "left_anti"):
-        return join(left, dim)
-    hot, found = hot_keys(left, left_key, hot_rows)
-    if found == 0:
-        return join(left, dim)
-    hot = F.broadcast(hot)
-    keyed = left.where(F.col(left_key).isNotNull())
-    left_hot = keyed.join(hot, F.col(left_key) == F.col("__hot_key"), "left_semi")
-    left_cold = keyed.join(hot, F.col(left_key) == F.col("__hot_key"), "left_anti")
-    dim_hot = dim.join(hot, F.col(dim_key) == F.col("__hot_key"), "left_semi")
-    parts = [join(left_hot, F.broadcast(dim_hot)), join(left_cold, dim)]
-    if how in ("left", "left_anti"):
-        # A NULL key matches nothing: the row is kept as a miss without joining.
-        unkeyed = left.where(F.col(left_key).isNull())
-        if how == "left":
-            unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields])
-        parts.append(unkeyed)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        return left.join(dim, match, how)
+    hot = hot_keys(left, left_key, hot_rows)
+    if not hot:
+        return left.join(dim, match, how)
+    return _split_lookup(left, dim, left_key, dim_key, how, hot)
+
+
+def _split_lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, how: str, hot: list) -> DataFrame:
+    """:func:`lookup` in one pass over ``left``, with the rows of hot keys joined by broadcast."""
+    key_type = left.schema[left_key].dataType
+    schema = T.StructType([T.StructField("__hot_key", key_type)])
+    keys = left.sparkSession.createDataFrame([(key,) for key in hot if key is not None], schema)
+    dim = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias("__dim_key"), F.struct(*dim.columns).alias("__dim_row"))
+    hot_dim = dim.join(F.broadcast(keys), F.col("__dim_key") == F.col("__hot_key"), "left_semi")
+    hot_dim = keys.join(hot_dim.withColumnRenamed("__dim_row", "__hot_row"), F.col("__hot_key") == F.col("__dim_key"), "left")
+    rows = left.join(F.broadcast(hot_dim.drop("__dim_key")), F.col(left_key) == F.col("__hot_key"), "left")
+
+    # Rows that need no shuffled match get a key that no dimension row has, and
+    # a hash of the row in it deals them out evenly.
+    done = F.col(left_key).isNull() | F.col("__hot_key").isNotNull()
+    spread = F.when(done, F.xxhash64(*left.columns)).otherwise(F.lit(0))
+    shuffled_key = F.struct(F.when(~done, F.col(left_key)).alias("key"), spread.alias("spread"))
+    dim_side = F.struct(F.col("__dim_key").cast(key_type).alias("key"), F.lit(0).cast("bigint").alias("spread"))
+    rows = rows.withColumn("__left_match", shuffled_key)
+    rows = rows.join(dim.withColumn("__dim_match", dim_side), F.col("__left_match") == F.col("__dim_match"), "left")
+    rows = rows.withColumn("__found", F.coalesce("__hot_row", "__dim_row"))
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.col("__found").isNotNull())
+    elif how == "left_anti":
+        rows = rows.where(F.col("__found").isNull())
+    return rows.select(*left.columns, *([] if how in ("left_semi", "left_anti") else ["__found.*"]))

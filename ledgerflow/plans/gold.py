@@ -84,6 +84,26 @@ def header_line_pairs(stg_invoice2: DataFrame, stg_invoice1: DataFrame) -> DataF
     return lines.join(headers, "invoice_no", "inner").select("invoice_line_id", "invoice_no", "invoice_id", "invoice_date")
 
 
+def headers_for_lines(
+    stg_invoice1: DataFrame,
+    dim_customer: DataFrame,
+    dim_customer_rows: int | None = None,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """The header columns of the fact, with the dimension's customer id and code."""
+    return headers_with_customer(stg_invoice1, dim_customer, dim_customer_rows, hot_rows).select(
+        "invoice_no", "invoice_id", "invoice_date", "customer_id", F.col("dim_customer_code").alias("customer_code")
+    )
+
+
+def invoiced_lines(stg_invoice2: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each cleaned line that has a header, with the header's columns: the rows of the fact."""
+    lines = stg_invoice2.select(
+        "invoice_line_id", "invoice_no", "item_code", "quantity", "unit_price", "discount", "amount", "last_updated"
+    )
+    return lines.join(headers, "invoice_no", "inner")
+
+
 def fact_sales(
     stg_invoice2: DataFrame,
     stg_invoice1: DataFrame,
@@ -102,13 +122,7 @@ def fact_sales(
     shuffles, so adaptive execution can split a hot number.  Both lookups
     split hot keys (see :func:`ledgerflow.operators.joins.lookup`).
     """
-    headers = headers_with_customer(stg_invoice1, dim_customer, dim_customer_rows, hot_rows).select(
-        "invoice_no", "invoice_id", "invoice_date", "customer_id", F.col("dim_customer_code").alias("customer_code")
-    )
-    lines = stg_invoice2.select(
-        "invoice_line_id", "invoice_no", "item_code", "quantity", "unit_price", "discount", "amount", "last_updated"
-    )
-    joined = lines.join(headers, "invoice_no", "inner")
+    joined = invoiced_lines(stg_invoice2, headers_for_lines(stg_invoice1, dim_customer, dim_customer_rows, hot_rows))
     items = dim_item.select("item_key", F.col("item_code").alias("dim_item_code"))
     with_items = lookup(joined, items, "item_code", "dim_item_code", "left", dim_item_rows, hot_rows=hot_rows)
     return with_items.select(*FACT_SALES_COLUMNS)

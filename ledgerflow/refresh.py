@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.bronze import BronzeLoader, LoadOutcome
-from ledgerflow.operators.quality import ChecksFailed, enforce
+from ledgerflow.operators.quality import enforce
 from ledgerflow.plans import gold, silver
-from ledgerflow.plans.checks import gold_report, silver_report
+from ledgerflow.plans.checks import full_report
 from ledgerflow.sales import LoadSpec
 from ledgerflow.warehouse import Warehouse
 
@@ -104,16 +104,8 @@ def daily_refresh(
     """
     loads = loader.load_all(specs, sources)
     silver_rows = publish_silver(warehouse)
-    silver_rows_report = enforce(silver_report(layer_models(warehouse)), report_only=True)
     if check_before_publish:
-        candidate = build_gold(warehouse)
-        pending = enforce(gold_report({**layer_models(warehouse), **candidate}), report_only=True)
-        failing = [r for r in silver_rows_report + pending if r["status"] == "fail"]
-        if failing and not report_only:
-            raise ChecksFailed(silver_rows_report + pending)
+        enforce(full_report({**layer_models(warehouse), **build_gold(warehouse)}), report_only)
     gold_rows = publish_gold(warehouse)
-    gold_rows_report = enforce(gold_report(layer_models(warehouse)), report_only=True)
-    report = silver_rows_report + gold_rows_report
-    if not report_only and any(r["status"] == "fail" for r in report):
-        raise ChecksFailed(report)
+    report = enforce(full_report(layer_models(warehouse)), report_only)
     return RefreshResult(loads, silver_rows, gold_rows, report)

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from conftest import folder
 from ledgerflow import refresh
 from ledgerflow.bronze import BronzeLoader
 from ledgerflow.control import AuditLog, CursorStore
+from ledgerflow.operators.quality import ChecksFailed
 from ledgerflow.sales import SALES_LOADS
 from ledgerflow.session import new_work_dir
 from ledgerflow.warehouse import Warehouse
@@ -54,3 +56,24 @@ def test_two_loads_equal_one(spark):
     assert all(o.rows_extracted > 0 for o in outcomes)
 
     assert gold_rows(twice) == gold_rows(once)
+
+
+def test_failing_checks_stop_the_run(spark):
+    """One line loses its item code, made up for the test, so at least one check fails."""
+    sources = clean_sources(spark)
+    lines = sources["invoice2"]
+    first = lines.where("invno IS NOT NULL").agg(F.min("id")).first()[0]
+    code = F.when(F.col("id") != first, F.coalesce("itemcode", F.lit("X")))
+    sources["invoice2"] = lines.withColumn("itemcode", code)
+
+    after = empty_warehouse(spark, sources)
+    with pytest.raises(ChecksFailed) as failed:
+        refresh.daily_refresh(after, BronzeLoader(after), list(SALES_LOADS), sources)
+    failures = {(r["model"], r["column_name"], r["check_name"]): r["failures"] for r in failed.value.report_rows}
+    assert len(failures) == 29 and failures["stg_invoice2", "item_code", "not_null"] == 1
+    assert all(after.exists("gold", model) for model in refresh.GOLD_MODELS)
+
+    before = empty_warehouse(spark, sources)
+    with pytest.raises(ChecksFailed):
+        refresh.daily_refresh(before, BronzeLoader(before), list(SALES_LOADS), sources, check_before_publish=True)
+    assert not any(before.exists("gold", model) for model in refresh.GOLD_MODELS)

@@ -27,7 +27,24 @@ def test_split_lookup_equals_plain_join(spark, sides, how, hot_rows):
 def test_hot_keys_take_the_broadcast_path(spark, sides):
     left, dim = sides
     plan = lookup(left, dim, "code", "dim_code", "left", hot_rows=20)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_split_lookup_reads_the_rows_once(spark, sides, tmp_path):
+    left, dim = sides
+    left.write.parquet(str(tmp_path / "rows"))
+    left = spark.read.parquet(str(tmp_path / "rows"))
+    plan = lookup(left, dim, "code", "dim_code", "left", hot_rows=20)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    # The shuffled join is keyed by more than the code, so rows without one spread.
+    assert "hashpartitioning(__left_match" in plan or "BroadcastHashJoin [__left_match" in plan
+
+
+def test_rows_without_a_key_are_split_too(spark):
+    left = spark.createDataFrame([(i, None if i % 3 else "A") for i in range(60)], "row_id long, code string")
+    dim = spark.createDataFrame([("A", 1), (None, 2)], "dim_code string, dim_key long")
+    rows = lookup(left, dim, "code", "dim_code", "left", hot_rows=30).collect()
+    assert sorted((r["row_id"], r["dim_key"]) for r in rows) == [(i, None if i % 3 else 1) for i in range(60)]
 
 
 def test_fact_is_the_same_with_hot_keys_split(spark):
