@@ -86,17 +86,17 @@ def _runs_of(column: pa.Array, row: int) -> np.ndarray:
     return np.asarray(column[row].values if column[row].is_valid else [], dtype=np.int64)
 
 
-def _cut_segments(frequent: np.ndarray):
+def _cut_segments(frequent: np.ndarray, text_name: str):
     """Emit the text of each segment that is not known to be unique."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_chunks(batch.column(2)):
+            for row, offsets, data in text_chunks(batch.column(text_name)):
                 doc, first, count, anchor, first_word, starts, ends, words = _segments(data, offsets)
                 run = first << RUN_BITS | count
                 open_run = np.ones(len(run), dtype=bool)
                 for d, (a, b) in enumerate(zip(*np.searchsorted(doc, [np.arange(len(offsets) - 1), np.arange(1, len(offsets))]))):
-                    open_run[a:b] = ~np.isin(run[a:b], _runs_of(batch.column(3), row + d))
+                    open_run[a:b] = ~np.isin(run[a:b], _runs_of(batch.column("by_anchor"), row + d))
                 key, begin = anchor, first_word[doc] + first
                 if len(frequent):
                     often = open_run & np.isin(anchor, frequent)
@@ -194,31 +194,36 @@ def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield grow(pa.Table.from_batches(held))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, offsets, data in text_chunks(batch.column(1)):
-            starts, ends, first_word = find_words(data, offsets, _NOT_SPACE)
-            total, removed, kept = np.diff(first_word), [], []
-            text = data.tobytes()
-            for doc, (first, words) in enumerate(zip(first_word[:-1].tolist(), total.tolist())):
-                change = np.zeros(words + WINDOW + 1, dtype=np.int64)
-                if words >= WINDOW:
-                    repeated = np.ones(words - WINDOW + 1, dtype=bool)
-                    for column in (2, 3):
-                        runs = _runs_of(batch.column(column), row + doc)
-                        length = runs & ((1 << RUN_BITS) - 1)
-                        last = np.repeat((runs >> RUN_BITS) + length, length)
-                        repeated[last - 1 - (np.arange(len(last)) - np.repeat(np.cumsum(length) - length, length))] = False
-                    places = np.flatnonzero(repeated)
-                    change[places] += 1
-                    change[places + WINDOW] -= 1
-                keep = np.flatnonzero(np.cumsum(change)[:words] == 0)
-                removed.append(words - len(keep))
-                spans = zip(starts[first + keep].tolist(), ends[first + keep].tolist())
-                kept.append(b" ".join([text[a:b] for a, b in spans]))
-            columns = [*(c.slice(row, len(kept)) for c in batch.columns[4:]), pa.array(kept, pa.binary()).cast(pa.string())]
-            columns += [pa.array(total.astype(np.int64)), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+def _remove(text_name: str, columns_kept: list[str]):
+    """Drop the words of all windows that did not turn out unique."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_chunks(batch.column(text_name)):
+                starts, ends, first_word = find_words(data, offsets, _NOT_SPACE)
+                total, removed, kept = np.diff(first_word), [], []
+                text = data.tobytes()
+                for doc, (first, words) in enumerate(zip(first_word[:-1].tolist(), total.tolist())):
+                    change = np.zeros(words + WINDOW + 1, dtype=np.int64)
+                    if words >= WINDOW:
+                        repeated = np.ones(words - WINDOW + 1, dtype=bool)
+                        for column in ("by_anchor", "by_tree"):
+                            runs = _runs_of(batch.column(column), row + doc)
+                            length = runs & ((1 << RUN_BITS) - 1)
+                            last = np.repeat((runs >> RUN_BITS) + length, length)
+                            repeated[last - 1 - (np.arange(len(last)) - np.repeat(np.cumsum(length) - length, length))] = False
+                        places = np.flatnonzero(repeated)
+                        change[places] += 1
+                        change[places + WINDOW] -= 1
+                    keep = np.flatnonzero(np.cumsum(change)[:words] == 0)
+                    removed.append(words - len(keep))
+                    spans = zip(starts[first + keep].tolist(), ends[first + keep].tolist())
+                    kept.append(b" ".join([text[a:b] for a, b in spans]))
+                columns = [*(c.slice(row, len(kept)) for c in map(batch.column, columns_kept)), pa.array(kept, pa.binary()).cast(pa.string())]
+                columns += [pa.array(total.astype(np.int64)), pa.array(removed, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+
+    return remove
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,13 +235,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows are copies of each other.
     """
     columns = docs.columns
-    inner = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]
+    renamed = [f"c{i}" for i in range(len(columns))]
+    inner = [F.col(f"`{c}`").alias(new) for c, new in zip(columns, renamed)]
+    text_name = renamed[columns.index(text_col)]
     text = F.col(f"`{text_col}`").cast("string")
     # A text and its id name a row well enough: in equal rows nothing is unique.
     keys = [F.coalesce(F.col(f"`{id_col}`").cast("bigint"), F.lit(-1)).alias("id_key"), F.xxhash64(text).alias("digest")]
-    texts = docs.select(*keys, text.alias("words"), *inner)
+    texts = docs.select(*keys, *inner)
 
-    anchors = texts.select("id_key", "digest", "words").mapInArrow(
+    anchors = texts.select("id_key", "digest", text_name).mapInArrow(
         _find_anchors, "id_key bigint, digest bigint, run bigint, anchor bigint"
     )
     counted = anchors.groupBy("anchor").agg(
@@ -254,9 +261,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     names = ["id_key", "digest"]
     unique = counted.filter(once).groupBy(*names).agg(F.collect_list("run").alias("by_anchor"))
 
+    # Both readers of this join take all its columns, so that they share one shuffle of the texts.
     marked = texts.repartition(*names).join(unique, names, "left")
-    segments = marked.select("id_key", "digest", "words", "by_anchor").mapInArrow(
-        _cut_segments(frequent), "id_key bigint, digest bigint, run bigint, anchor bigint, segment binary"
+    segments = marked.mapInArrow(
+        _cut_segments(frequent, text_name), "id_key bigint, digest bigint, run bigint, anchor bigint, segment binary"
     )
     distinct = segments.groupBy("anchor", "segment").agg(
         F.count("*").alias("copies"), F.min("id_key").alias("id_key"), F.min("digest").alias("digest"), F.min("run").alias("run")
@@ -269,7 +277,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .mapInArrow(_grow_trees, "id_key bigint, digest bigint, run bigint")
     )
     in_trees = found.groupBy(*names).agg(F.collect_list("run").alias("by_tree"))
-    result = marked.join(in_trees, names, "left").select("digest", "words", "by_anchor", "by_tree", *[f"c{i}" for i in range(len(columns))])
-    fields = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(columns))
-    result = result.mapInArrow(_remove, f"{fields}, kept_text string, n_words bigint, n_removed bigint")
+    result = marked.join(in_trees, names, "left")
+    fields = ", ".join(f"{new} {docs.schema[c].dataType.simpleString()}" for c, new in zip(columns, renamed))
+    result = result.mapInArrow(_remove(text_name, renamed), f"{fields}, kept_text string, n_words bigint, n_removed bigint")
     return result.toDF(*columns, "kept_text", "n_words", "n_removed")
