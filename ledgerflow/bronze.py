@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from ledgerflow.operators.quality import NO_RECORDS, GateResult, evaluate_gate
 from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.operators.upsert import keyed_upsert
 from ledgerflow.sales import LoadSpec
-from ledgerflow.sources.scans import incremental_scan, snapshot_scan, window_scan
+from ledgerflow.sources.scans import cursor_type, incremental_scan, window_scan
 from ledgerflow.warehouse import Warehouse
 
 LAYER = "bronze"
@@ -56,6 +57,16 @@ def stage_table_name(target: str) -> str:
     return f"STG_{target.upper()}_INCREMENTAL"
 
 
+class ChangeReader(Protocol):
+    """A source that is read between two cursor bounds, such as a database table."""
+
+    def highest_cursor(self, after: str) -> datetime | None:
+        """The greatest cursor after ``after`` now; None if nothing is newer."""
+
+    def changes(self, after: str, upto: str) -> DataFrame:
+        """The rows with ``after < cursor <= upto``."""
+
+
 @dataclass
 class LoadOutcome:
     """What one table's load did."""
@@ -144,7 +155,7 @@ class BronzeLoader:
         self.hook = hook or (lambda step, target: None)
 
     # ------------------------------------------------------------ one table
-    def load(self, spec: LoadSpec, source: DataFrame, lookback: timedelta | None = None) -> LoadOutcome:
+    def load(self, spec: LoadSpec, source: DataFrame | ChangeReader, lookback: timedelta | None = None) -> LoadOutcome:
         """The daily load of one table; raises :class:`LoadFailed` on a failed gate or step."""
         start = utc_wall_clock()
         before = self.cursors.get(spec.target)
@@ -179,12 +190,15 @@ class BronzeLoader:
             raise LoadFailed(f"validation failed for {spec.source_name}: " + "; ".join(outcome.messages), [outcome])
         return outcome
 
-    def _changes(self, source: DataFrame, spec: LoadSpec, after: str) -> DataFrame | None:
+    def _changes(self, source: DataFrame | ChangeReader, spec: LoadSpec, after: str) -> DataFrame | None:
         """The change batch after ``after``, bounded above by the source's current maximum.
 
         Returns None when the batch is known to be empty: the bound already
         shows that nothing is newer than ``after``.
         """
+        if not isinstance(source, DataFrame):
+            top = source.highest_cursor(after)
+            return None if top is None else source.changes(after, cursor_text(top))
         if not self.fix_upper_bound:
             return incremental_scan(source, spec.cursor, after)
         newer = incremental_scan(source, spec.cursor, after)
@@ -208,7 +222,7 @@ class BronzeLoader:
         )
 
     # ------------------------------------------------------------ many tables
-    def load_all(self, specs: list[LoadSpec], sources: dict[str, DataFrame]) -> list[LoadOutcome]:
+    def load_all(self, specs: list[LoadSpec], sources: dict[str, DataFrame | ChangeReader]) -> list[LoadOutcome]:
         """Load tables in order; the first failure stops the run (earlier tables stay loaded) and raises."""
         outcomes: list[LoadOutcome] = []
         for spec in specs:
@@ -315,6 +329,20 @@ class SnapshotOutcome:
     load_type: str
 
 
+def _changes_until_now(source: DataFrame, cursor_column: str, saved: str | None) -> DataFrame:
+    """All rows, or those after ``saved``, up to the source's highest cursor at this moment.
+
+    The bound keeps the saved cursor from passing a change that one partition of
+    the read missed.  A first load keeps the rows without a cursor.
+    """
+    rows = incremental_scan(source, cursor_column, saved)
+    top = rows.agg(highest_cursor(rows, cursor_column)).collect()[0][0]
+    if top is None:
+        return rows
+    known = F.col(cursor_column) <= cursor_literal(cursor_text(top), cursor_type(source, cursor_column))
+    return rows.where(known | F.col(cursor_column).isNull() if saved is None else known)
+
+
 def load_snapshot_then_increment(
     warehouse: Warehouse,
     specs: list[LoadSpec],
@@ -336,7 +364,7 @@ def load_snapshot_then_increment(
     for spec in specs:
         source = sources[spec.source_name]
         saved = cursors.get(spec.target)
-        batch = snapshot_scan(source) if saved is None else incremental_scan(source, cursor_column, saved)
+        batch = _changes_until_now(source, cursor_column, saved)
         if batch.isEmpty():
             results.append(SnapshotOutcome(spec.target, 0, saved, cursor_column))
             continue

@@ -18,7 +18,8 @@ REPORT_SCHEMA = "model string, column_name string, check_name string, failures b
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_snapshot(spark, folder, with_control=False)
-    counts = refresh.publish_silver(wh)
+    refresh.publish_silver(wh)
+    counts = refresh.silver_rows(wh)
     return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 

@@ -28,12 +28,15 @@ SILVER_MODELS = ("stg_customer", "stg_invoice1", "stg_invoice2")
 GOLD_MODELS = ("dim_customer", "dim_item", "fact_sales")
 
 
-def publish_silver(warehouse: Warehouse) -> dict[str, int]:
-    """Create or replace the silver views over the bronze tables; returns their row counts."""
+def publish_silver(warehouse: Warehouse) -> None:
+    """Create or replace the silver views over the bronze tables."""
     for model in SILVER_MODELS:
         bronze_table = warehouse.qualified("bronze", silver.SILVER_SOURCES[model])
         warehouse.publish_view("silver", model, silver.view_sql(model, bronze_table))
-    # One job counts all three views.
+
+
+def silver_rows(warehouse: Warehouse) -> dict[str, int]:
+    """Row counts of the silver views, from one job."""
     counts = reduce(
         DataFrame.unionByName,
         [warehouse.read("silver", m).agg(F.lit(m).alias("model"), F.count(F.lit(1)).alias("rows")) for m in SILVER_MODELS],
@@ -103,9 +106,9 @@ def daily_refresh(
     (after the report is complete) unless ``report_only``.
     """
     loads = loader.load_all(specs, sources)
-    silver_rows = publish_silver(warehouse)
+    publish_silver(warehouse)
     if check_before_publish:
         enforce(full_report({**layer_models(warehouse), **build_gold(warehouse)}), report_only)
     gold_rows = publish_gold(warehouse)
     report = enforce(full_report(layer_models(warehouse)), report_only)
-    return RefreshResult(loads, silver_rows, gold_rows, report)
+    return RefreshResult(loads, silver_rows(warehouse), gold_rows, report)

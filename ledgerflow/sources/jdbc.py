@@ -10,6 +10,9 @@ partition.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +46,12 @@ def read_table_jdbc(
     return reader.load()
 
 
-def source_cursor_max(spark: SparkSession, url: str, table: str, cursor_column: str, options: dict | None = None):
-    """Highest cursor value at the source now, read in one small query."""
-    query = f"(SELECT MAX({cursor_column}) AS max_cursor FROM {table}) max_cursor_q"
+def source_cursor_max(
+    spark: SparkSession, url: str, table: str, cursor_column: str, options: dict | None = None, after: str | None = None
+) -> datetime | None:
+    """Highest cursor value at the source now, among the rows after ``after``, read in one small query."""
+    newer = f" WHERE {cursor_column} > {_quote_literal(after)}" if after else ""
+    query = f"(SELECT MAX({cursor_column}) AS max_cursor FROM {table}{newer}) max_cursor_q"
     row = read_table_jdbc(spark, url, query, options).collect()[0]
     return row["max_cursor"]
 
@@ -69,3 +75,25 @@ def read_changes(
     return df.where(
         (F.col(cursor_column) > F.lit(after).cast(cursor_type)) & (F.col(cursor_column) <= F.lit(upper).cast(cursor_type))
     )
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """A database table as a source of the bronze loader, which fixes both cursor bounds before it reads.
+
+    ``partitioning`` holds ``partition_column``, ``lower_bound``, ``upper_bound``
+    and ``num_partitions`` for a parallel read.
+    """
+
+    spark: SparkSession
+    url: str
+    table: str
+    cursor: str = "last_updated"
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+    partitioning: dict = field(default_factory=dict)
+
+    def highest_cursor(self, after: str) -> datetime | None:
+        return source_cursor_max(self.spark, self.url, self.table, self.cursor, self.options, after)
+
+    def changes(self, after: str, upto: str) -> DataFrame:
+        return read_changes(self.spark, self.url, self.table, self.cursor, after, upto, self.options, **self.partitioning)

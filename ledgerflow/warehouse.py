@@ -121,6 +121,26 @@ class Warehouse:
         self.create_layers((layer,))
         self._point(layer, name, location, self.spark.read.parquet(location).schema)
 
+    def restore(self) -> list[str]:
+        """Register the tables found under ``root`` that the catalog lacks; returns their names.
+
+        A session without a lasting metastore starts with an empty catalog.  The
+        newest version whose write has committed is a table's current one.
+        """
+        jvm = self.spark._jvm
+        newest: dict[tuple[str, str], str] = {}
+        for layer in LAYERS:
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/*/v-*/_SUCCESS")
+            store = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            for status in store.globStatus(pattern) or []:
+                version = status.getPath().getParent()
+                table = (layer, version.getParent().getName())
+                newest[table] = max(newest.get(table, ""), version.getName())
+        missing = [table for table in sorted(newest) if not self.exists(*table)]
+        for layer, name in missing:
+            self.attach(layer, name, f"{self.root}/{layer}/{name}/{newest[layer, name]}")
+        return [f"{layer}.{name}" for layer, name in missing]
+
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table's contents in full; returns the number of rows written.
 
