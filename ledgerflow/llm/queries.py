@@ -95,8 +95,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str):
     """Learn from all labels but those of the held-out quarter."""
-    docs = docs.select("doc_id", "text").filter(_fold(4) != 2)
-    return toxicity.learn_toxicity(docs.join(_table(spark, folder, "labels"), "doc_id"), docs)
+    learned = _fold(4) != 2
+    return toxicity.learn_toxicity(_table(spark, folder, "labels").filter(learned), docs.filter(learned))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,12 +51,12 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["toxic", "words"])
 
 
-def _some(rows: DataFrame, limit: int) -> DataFrame:
+def _some(rows: DataFrame, limit: int, by: str = "text") -> DataFrame:
     """About ``limit`` rows chosen by hash, or all if there are fewer."""
     count = rows.count()
     if count <= limit:
         return rows
-    return rows.filter(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) < int(limit / count * (1 << 30)))
+    return rows.filter(F.pmod(F.xxhash64(by, F.lit(2)), F.lit(1 << 30)) < int(limit / count * (1 << 30)))
 
 
 def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, np.ndarray, float]:
@@ -100,21 +100,27 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     return telling, weights[:-1], float(weights[-1])
 
 
-def learn_toxicity(labelled: DataFrame, corpus: DataFrame, text_col: str = "text", toxic_col: str = "toxic") -> tuple[np.ndarray, float]:
+def learn_toxicity(
+    labels: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic"
+) -> tuple[np.ndarray, float]:
     """A weight for each word bucket, and the bias.
 
-    ``labelled`` gives the known toxic texts and the share of toxic ones;
-    ``corpus`` gives texts whose labels are not looked at.  At most about
-    ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` are used.  Without toxic examples
+    ``labels`` names the known toxic documents and gives the share of toxic ones;
+    ``corpus`` holds their texts and others, whose labels are not looked at.  At
+    most about ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` are used.  Without toxic examples
     every text scores low.
     """
-    labelled = labelled.select(F.col(toxic_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
-    share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    labels = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
+    texts = corpus.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Choosing ids first bounds what is broadcast, and no text is shuffled.
+    chosen = _some(labels.filter("toxic = 1 AND id IS NOT NULL").select("id").distinct(), TOXIC_ROWS, "id")
+    known = texts.join(F.broadcast(chosen), "id", "left_semi")
+    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     prior = min(max(share, 0.001), 0.5)
     samples = []
     for rows, limit in (
-        (labelled.filter("toxic = 1"), TOXIC_ROWS),
-        (corpus.select(F.lit(0).alias("toxic"), F.col(text_col).alias("text")), UNLABELLED_ROWS),
+        (known.select(F.lit(1).alias("toxic"), "text"), TOXIC_ROWS),
+        (texts.select(F.lit(0).alias("toxic"), "text"), UNLABELLED_ROWS),
     ):
         rows = _some(rows, limit).mapInArrow(_distinct_words, "toxic int, words binary")
         samples.append([np.frombuffer(row["words"], dtype="<i4").astype(np.int64) for row in rows.collect()])
