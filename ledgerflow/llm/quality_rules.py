@@ -4,6 +4,10 @@ Two histograms describe a text: its kinds of characters and its most common
 words.  Each is compared with the mean histogram of all documents of the same
 language by the Jensen-Shannon distance.  Short texts have no steady histogram
 and are judged by the plain counts alone.
+
+Most words of any text are not common ones.  They count little in the histogram
+of words, or all texts would look alike; they count at all so that a text with
+no common words is far from a language that uses them, and the other way round.
 """
 
 from __future__ import annotations
@@ -26,7 +30,12 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.75
+#: Limit for the common words of a long text; chance adds up to about
+#: ``WORD_CHANCE`` over the root of the number of words.
+MAX_WORD_DISTANCE = 0.4
+WORD_CHANCE = 1.5
+#: So many other words weigh as much as one common word.
+OTHER_WORDS = 32
 NAMED_LANGUAGES = 1000
 PLACE_BITS = 31
 PLACES = 1 << PLACE_BITS
@@ -102,7 +111,9 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
 
     def histogram(places):
         found = [F.size(places) - F.size(F.array_remove(places, F.lit(place).cast("bigint"))) for place in known]
-        return F.array(*[c / F.greatest("n_words", F.lit(1)) for c in [*found, F.col("n_words") - F.size(places)]])
+        weights = [*[OTHER_WORDS * c for c in found], F.col("n_words") - F.size(places)]
+        total = F.col("n_words") + (OTHER_WORDS - 1) * F.size(places)
+        return F.array(*[w / F.greatest(total, F.lit(1)) for w in weights])
 
     counts = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select(
@@ -134,7 +145,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for name in ("characters", "common_words")
     }
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    near = (F.col("characters_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("common_words_distance") <= MAX_WORD_DISTANCE)
+    word_limit = MAX_WORD_DISTANCE + WORD_CHANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
+    near = (F.col("characters_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("common_words_distance") <= word_limit)
     return (
         compared.withColumns(distances)
         .withColumn("base_failed", failed)

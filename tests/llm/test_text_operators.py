@@ -189,6 +189,25 @@ def test_quality_counts(docs, nothing):
     assert result.filter("kept AND base_failed").count() == 0 and quality_rules.judge_quality(nothing).count() == 0
 
 
+def _texts_by_language(spark):
+    """Prose made up for the test; ids from 900 are not what their label says."""
+    draw = random.Random(6)
+    common = {"en": "the of and to in is that for", "de": "der die und das von ein ist eine", "none": "lor mip"}
+
+    def prose(lang):
+        rare = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(160)]
+        return " ".join(draw.sample(rare + draw.choices(common[lang].split(), k=40), 200))
+
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en"] * 40 + ["de"] * 20)]
+    rows += [(900, prose("de"), "en"), (901, prose("en"), "de"), (902, prose("none"), "en"), (903, prose("none"), "de")]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+
+
+def test_quality_rejects_other_languages_and_texts_without_common_words(spark):
+    result = quality_rules.judge_quality(_texts_by_language(spark))
+    assert {r["doc_id"] for r in result.filter("NOT kept").collect()} == {900, 901, 902, 903}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/a://b?c", "x://com", "x://evilexample.com/en/", "a://net/fr/", "a://b.net/esx", "a://b.net?/es/", "a://b.example.com/en/q#z"]
     pages = spark.createDataFrame(list(enumerate([*urls, urls[3]])), "page_id bigint, url string")
