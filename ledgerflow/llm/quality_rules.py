@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import written
+from ledgerflow.operators.joins import lookup
 
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = [
@@ -36,7 +37,10 @@ MAX_WORD_DISTANCE = 0.4
 WORD_CHANCE = 1.5
 #: So many other words weigh as much as one common word.
 OTHER_WORDS = 32
+#: References of up to so many languages are broadcast, and of any number those
+#: of languages with at least ``HOT_ROWS`` documents.
 NAMED_LANGUAGES = 1000
+HOT_ROWS = 100_000
 PLACE_BITS = 31
 PLACES = 1 << PLACE_BITS
 
@@ -129,17 +133,17 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns the counts of ``measure_texts``, ``base_failed`` (too short, or over
     half of it repeated), the two distances and ``kept``.  NULL texts have no
-    words and fail.  Documents without a language share one reference; so do
-    those of languages beyond the thousand most frequent.
+    words and fail.  Documents without a language share one reference.
     """
     rows = written(measure_texts(docs, id_col, text_col, lang_col), "quality")
     long_enough = rows.filter(F.col("n_words") >= MIN_WORDS)
     means = []
     for column, size in (("characters", 5), ("common_words", len(COMMON_WORDS) + 1)):
         means.append(F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)]).alias(f"usual_{column}"))
-    usual = long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means).orderBy(F.desc("n"), "lang")
-    usual = usual.limit(NAMED_LANGUAGES).drop("n")
-    compared = rows.join(F.broadcast(usual), "lang", "left")
+    usual = written(long_enough.groupBy(F.col("lang").alias("usual_lang")).agg(*means), "languages")
+    languages = usual.count()
+    known = languages if languages <= NAMED_LANGUAGES else None
+    compared = lookup(rows, usual, "lang", "usual_lang", dim_rows=known, hot_rows=HOT_ROWS)
     distances = {
         f"{name}_distance": F.coalesce(jensen_shannon(F.col(name), F.col(f"usual_{name}")), F.lit(0.0))
         for name in ("characters", "common_words")
@@ -151,5 +155,5 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         compared.withColumns(distances)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & near)
-        .drop("lang", "characters", "common_words", "usual_characters", "usual_common_words")
+        .drop("lang", "usual_lang", "characters", "common_words", "usual_characters", "usual_common_words")
     )

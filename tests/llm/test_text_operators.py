@@ -208,6 +208,15 @@ def test_quality_rejects_other_languages_and_texts_without_common_words(spark):
     assert {r["doc_id"] for r in result.filter("NOT kept").collect()} == {900, 901, 902, 903}
 
 
+@pytest.mark.parametrize("hot_rows", [30, 1000])
+def test_quality_compares_every_language(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(quality_rules, "NAMED_LANGUAGES", 1)
+    monkeypatch.setattr(quality_rules, "HOT_ROWS", hot_rows, raising=False)
+    result = quality_rules.judge_quality(_texts_by_language(spark))
+    assert result.count() == 64 and result.filter("common_words_distance = 0").count() == 0
+    assert {r["doc_id"] for r in result.filter("NOT kept").collect()} == {900, 901, 902, 903}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/a://b?c", "x://com", "x://evilexample.com/en/", "a://net/fr/", "a://b.net/esx", "a://b.net?/es/", "a://b.example.com/en/q#z"]
     pages = spark.createDataFrame(list(enumerate([*urls, urls[3]])), "page_id bigint, url string")
