@@ -51,12 +51,12 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["toxic", "words"])
 
 
-def _some(rows: DataFrame, limit: int, by: str = "text") -> DataFrame:
-    """About ``limit`` rows chosen by hash, or all if there are fewer."""
+def _some(rows: DataFrame, limit: int, *by: str) -> DataFrame:
+    """About ``limit`` rows chosen by a hash of the columns ``by``, or all if there are fewer."""
     count = rows.count()
     if count <= limit:
         return rows
-    return rows.filter(F.pmod(F.xxhash64(by, F.lit(2)), F.lit(1 << 30)) < int(limit / count * (1 << 30)))
+    return rows.filter(F.pmod(F.xxhash64(*by, F.lit(2)), F.lit(1 << 30)) < int(limit / count * (1 << 30)))
 
 
 def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, np.ndarray, float]:
@@ -118,11 +118,10 @@ def learn_toxicity(
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     prior = min(max(share, 0.001), 0.5)
     samples = []
-    for rows, limit in (
-        (known.select(F.lit(1).alias("toxic"), "text"), TOXIC_ROWS),
-        (texts.select(F.lit(0).alias("toxic"), "text"), UNLABELLED_ROWS),
-    ):
-        rows = _some(rows, limit).mapInArrow(_distinct_words, "toxic int, words binary")
+    for toxic, rows, limit in ((1, known, TOXIC_ROWS), (0, texts, UNLABELLED_ROWS)):
+        # With the id in the hash, copies of a text are chosen one by one, not all or none.
+        rows = _some(rows, limit, "id", "text").select(F.lit(toxic).alias("toxic"), "text")
+        rows = rows.mapInArrow(_distinct_words, "toxic int, words binary")
         samples.append([np.frombuffer(row["words"], dtype="<i4").astype(np.int64) for row in rows.collect()])
     weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
     telling, values, bias = fit_weights(*samples, prior)

@@ -256,3 +256,19 @@ def test_toxicity_of_unseen_texts(spark, docs, nothing):
     assert toxicity.remove_toxic(docs, *model, 0.3).columns == docs.columns
     weights, bias = toxicity.learn_toxicity(frame.filter("false"), nothing)
     assert toxicity.score_toxicity(docs, weights, bias).filter("score < 0.3").count() == len(ROWS)
+
+
+def test_toxicity_learns_from_copies_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "UNLABELLED_ROWS", 300)
+    samples = []
+
+    def keep(toxic, unlabelled, prior):
+        samples.extend(text.tobytes() for text in unlabelled)
+        return np.zeros(0, np.int64), np.zeros(0), 0.0
+
+    monkeypatch.setattr(toxicity, "fit_weights", keep)
+    rows = [(i, "the same text" if i % 3 == 0 else f"text number {i}", 0) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    toxicity.learn_toxicity(frame, frame)
+    copies = Counter(samples).most_common(1)[0][1]
+    assert 240 <= len(samples) <= 360 and 70 <= copies <= 130, (len(samples), copies)
