@@ -13,6 +13,8 @@ ORDERS = (1, 2, 3)
 BUCKET_BITS = 14
 #: Labelled texts to learn from, for all languages together.
 TRAINING_ROWS = 50_000
+#: Each language has at least so many of them, or all its texts.
+LANGUAGE_ROWS = 100
 CHUNK_CHARS = 1 << 20
 UNKNOWN = "und"
 
@@ -48,22 +50,38 @@ def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (value[inside] & np.uint32((1 << BUCKET_BITS) - 1)).astype(np.int64), kept[np.minimum(ends, count)]
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
+def _shares(counts: dict[str, int]) -> dict[str, float]:
+    """The share of texts to learn from, for each language that has more than its part."""
+    left, shares = TRAINING_ROWS, {}
+    for done, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        part = max(left // (len(counts) - done), LANGUAGE_ROWS)
+        if count > part:
+            shares[lang] = part / count
+        left -= min(count, part)
+    return shares
+
+
+def learn_languages(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id"
+) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each bucket in each.
 
-    Learns from the rows with text and language, or from about ``TRAINING_ROWS``
-    of them chosen by hash if there are more.
+    Learns from the rows with text and language.  If there are more than
+    ``TRAINING_ROWS``, languages with few texts are used whole, and the others
+    have about equal numbers, chosen by hash.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     rows = rows.filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     langs = sorted(counts)
     if not langs:
         return [], np.zeros((0, len(ORDERS), 1 << BUCKET_BITS), dtype=np.float32)
-    total = sum(counts.values())
-    if total > TRAINING_ROWS:
-        limit = int(TRAINING_ROWS / total * (1 << 30))
-        rows = rows.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < limit)
+    shares = _shares(counts)
+    if shares:
+        limits = F.create_map(*[F.lit(x) for lang, share in shares.items() for x in (lang, int(share * (1 << 30)))])
+        limit = F.coalesce(limits[F.col("lang")], F.lit(1 << 30))
+        # With the id in the hash, copies of a text are chosen one by one, not all or none.
+        rows = rows.filter(F.pmod(F.xxhash64("id", "text", F.lit(1)), F.lit(1 << 30)) < limit)
     place = {lang: i for i, lang in enumerate(langs)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +97,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         arrays = [pa.array(row), pa.array(column), pa.array(found[row, column])]
         yield pa.RecordBatch.from_arrays(arrays, names=["lang", "bucket", "n"])
 
-    seen = rows.mapInArrow(count, "lang bigint, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    seen = rows.select("lang", "text").mapInArrow(count, "lang bigint, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     # At most one row per language and bucket.
     seen = seen.toPandas()
     matrix = np.full((len(langs), len(ORDERS), 1 << BUCKET_BITS), 0.5)

@@ -239,6 +239,21 @@ def test_languages_of_unseen_texts(spark, docs, nothing):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, *language_id.learn_languages(nothing)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 100)
+    draw = random.Random(7)
+
+    def prose(letters):
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(30))
+
+    rows = [(i, prose("abcde"), "common") for i in range(3000)] + [(3000, prose("fghij"), "rare")]
+    rows += [(i, "klmno " * 20, "copies") for i in range(4000, 5000)]
+    langs, matrix = language_id.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    unseen = spark.createDataFrame([(1, prose("abcde")), (2, prose("fghij")), (3, "klmno mnokl")], "doc_id bigint, text string")
+    found = language_id.identify_languages(unseen, langs, matrix).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "common", 2: "rare", 3: "copies"}
+
+
 def test_toxicity_of_unseen_texts(spark, docs, nothing):
     draw = random.Random(5)
     bad = [f"curse{i}" for i in range(8)]  # made up for the test
