@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+HASH_BLOCK_BYTES = 1 << 18
 
 # Odd multipliers for polynomial hashes modulo 2^64.
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -96,27 +97,33 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, count: int) -> np.ndarray:
     steps = np.full(count, base, dtype=np.uint64)
-    steps[0] = 1
+    steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
-@lru_cache(maxsize=4)
-def _byte_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(BYTE_BASE, count), _powers(pow(BYTE_BASE, -1, 1 << 64), count)
-
-
 @lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     return np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes give equal hashes."""
-    size = 1 << max(12, int(len(data)).bit_length())
-    powers, inverse = _byte_powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of the bytes of each span; equal bytes give equal hashes.
+
+    Spans are words as ``find_words`` gives them.  Each byte counts by its place
+    within its word, so the only table is as long as the longest word of a block.
+    """
+    result = np.zeros(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASH_BLOCK_BYTES, side="right")))
+        begin, lengths = starts[first:last], ends[first:last] - starts[first:last]
+        before = np.cumsum(lengths) - lengths
+        place = np.arange(int(lengths.sum())) - np.repeat(before, lengths)
+        values = _byte_values()[data[np.repeat(begin, lengths) + place]]
+        values *= _powers(BYTE_BASE, int(lengths.max()))[place]
+        result[first:last] = np.add.reduceat(values, before) + lengths.astype(np.uint64)
+        first = last
+    return mix(result)
 
 
 def hash_shingles(words: np.ndarray, length: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from ledgerflow.llm import (
     substring_dedup,
     toxicity,
     url_filter,
+    vector_dedup,
     wavelet_store,
 )
 from ledgerflow.llm.token_ids import default_folder
@@ -105,3 +106,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(docs, *toxicity_model(spark, docs, folder))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", predicted)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near duplicates and group of each embedding."""
+    groups = vector_dedup.group_near_vectors(_table(spark, folder, "embeddings"))
+    return groups.withColumnRenamed("id", "vec_id")

@@ -27,7 +27,9 @@ SPACED_PIECES = rf" ?[{LETTER}]+| ?[{NUMBER}]+|{ENDINGS}| ?[^\s{LETTER}{NUMBER}]
 BARE_PIECES = rf"[{LETTER}]+|[{NUMBER}]|{ENDINGS}|[^\s{LETTER}{NUMBER}]+"
 UNUSUAL = re.compile("[^\n\t\r\x20-\x7e¡-¬®-ÿ]")
 
-KEPT_PIECES = 800_000
+# Memory for the ids of known pieces, and what a dictionary entry takes beside its contents.
+KEPT_BYTES = 40 << 20
+ENTRY_BYTES = 170
 
 
 def default_folder() -> str:
@@ -50,14 +52,16 @@ class PieceIds(dict):
         super().__init__()
         self._tokenize = model.tokenize
         self._visible = _visible_bytes()
+        self._room = KEPT_BYTES
 
     def __missing__(self, piece: str) -> bytes:
         plain = piece.isascii() and piece.isalnum()  # such bytes stand for themselves
         visible = piece if plain else "".join(map(self._visible.__getitem__, piece.encode()))
         tokens = self._tokenize(visible)
         ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        if len(self) < KEPT_PIECES:  # common pieces come early; the rest is encoded again
+        if self._room > 0:  # common pieces come early; the rest is encoded again
             self[piece] = ids
+            self._room -= ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
 
