@@ -21,7 +21,8 @@ the saved one is missed unless a look-back window is used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -157,13 +158,12 @@ class BronzeLoader:
     # ------------------------------------------------------------ one table
     def load(self, spec: LoadSpec, source: DataFrame | ChangeReader, lookback: timedelta | None = None) -> LoadOutcome:
         """The daily load of one table; raises :class:`LoadFailed` on a failed gate or step."""
-        start = utc_wall_clock()
         before = self.cursors.get(spec.target)
         after = before or INITIAL_CURSOR
         if lookback is not None:
             after = cursor_text(parse_cursor_text(after) - lookback)
         outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=before, cursor_after=before)
-        try:
+        with self._audited(outcome):
             gate = self._stage_and_gate(spec, self._changes(source, spec, after))
             outcome.rows_extracted = gate.rows
             outcome.messages = gate.messages
@@ -179,16 +179,24 @@ class BronzeLoader:
                     self.cursors.save(spec.target, spec.cursor, newest)
                 outcome.cursor_after = newest
                 self.hook("cursor_saved", spec.target)
-        except LoadFailed:
-            raise
-        except Exception as exc:  # audit the failure, then re-raise
+        return outcome
+
+    @contextmanager
+    def _audited(self, outcome: LoadOutcome, earlier: Sequence[LoadOutcome] = ()) -> Iterator[None]:
+        """Append the attempt's audit row, whatever happens inside; raise :class:`LoadFailed` if it failed.
+
+        The error lists the ``earlier`` outcomes of the same run too.
+        """
+        start = utc_wall_clock()
+        try:
+            yield
+        except Exception as exc:
             outcome.status, outcome.rows_loaded, outcome.messages = "FAILED", 0, [str(exc)]
             outcome.audit_id = self._audit(outcome, start)
-            raise LoadFailed(f"load of {spec.source_name} failed: {exc}", [outcome]) from exc
+            raise LoadFailed(f"load of {outcome.source_name} failed: {exc}", [*earlier, outcome]) from exc
         outcome.audit_id = self._audit(outcome, start)
         if outcome.status == "FAILED":
-            raise LoadFailed(f"validation failed for {spec.source_name}: " + "; ".join(outcome.messages), [outcome])
-        return outcome
+            raise LoadFailed(f"validation failed for {outcome.source_name}: " + "; ".join(outcome.messages), [*earlier, outcome])
 
     def _changes(self, source: DataFrame | ChangeReader, spec: LoadSpec, after: str) -> DataFrame | None:
         """The change batch after ``after``, bounded above by the source's current maximum.
@@ -240,8 +248,14 @@ class BronzeLoader:
         Quarantined rows keep all source columns plus ``reason`` (``null_id`` or
         ``duplicate_id``).  The cursor advances to the whole batch's maximum.
         """
-        start = utc_wall_clock()
         before = self.cursors.get(spec.target)
+        outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=before, cursor_after=before)
+        with self._audited(outcome):
+            self._load_unique_keys(spec, source, quarantine_table, outcome)
+        return outcome, self.warehouse.read(LAYER, quarantine_table)
+
+    def _load_unique_keys(self, spec: LoadSpec, source: DataFrame, quarantine_table: str, outcome: LoadOutcome) -> None:
+        before = outcome.cursor_before
         batch = self._changes(source, spec, before or INITIAL_CURSOR)
         if batch is None:
             batch = source.limit(0)
@@ -265,19 +279,17 @@ class BronzeLoader:
         good = keyed.join(repeated, key, "left_anti")
         stats = staged.agg(F.count(F.lit(1)).alias("rows"), highest_cursor(staged, spec.cursor).alias("max_cursor")).collect()[0]
         good_rows = good.count()
-        loaded = 0
+        bootstrap_target(self.warehouse, spec.target, self.warehouse.read(LAYER, stage_table_name(spec.target)))
         if good_rows:
             merged = keyed_upsert(self.warehouse.read(LAYER, spec.target), good, spec.key, batch_rows=good_rows)
             self.warehouse.replace(LAYER, spec.target, merged)
-            loaded = good_rows
-        newest = before
+            outcome.rows_loaded = good_rows
+        outcome.rows_extracted = int(stats["rows"])
         if stats["max_cursor"] is not None:
             newest = _later(before, cursor_text(stats["max_cursor"]))
             if newest != before:
                 self.cursors.save(spec.target, spec.cursor, newest)
-        outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", int(stats["rows"]), loaded, [], before, newest)
-        outcome.audit_id = self._audit(outcome, start)
-        return outcome, self.warehouse.read(LAYER, quarantine_table)
+            outcome.cursor_after = newest
 
     def backfill(self, spec: LoadSpec, source: DataFrame, step: timedelta = timedelta(days=7)) -> list[LoadOutcome]:
         """Catch up in cursor slices of ``step``, saving the cursor after each slice.
@@ -286,33 +298,35 @@ class BronzeLoader:
         cursor, inclusive.  With one (after a stop) it resumes after it.  A slice
         that fails the gate stops the job, keeping earlier slices.
         """
-        lowest = F.min(spec.cursor).cast("timestamp_ntz").alias("lo")
-        bounds = source.agg(lowest, F.max(spec.cursor).cast("timestamp_ntz").alias("hi")).collect()[0]
-        if bounds["hi"] is None:
-            return []
         saved = self.cursors.get(spec.target)
+        outcomes: list[LoadOutcome] = []
+        try:
+            lowest = F.min(spec.cursor).cast("timestamp_ntz").alias("lo")
+            bounds = source.agg(lowest, F.max(spec.cursor).cast("timestamp_ntz").alias("hi")).collect()[0]
+        except Exception as exc:  # a source that cannot be read is a failed attempt too
+            with self._audited(LoadOutcome(spec.target, spec.source_name, "FAILED", 0, 0, [], saved, saved)):
+                raise exc
+        if bounds["hi"] is None:
+            return outcomes
         first = saved is None
         position = bounds["lo"] if first else parse_cursor_text(saved)
-        outcomes = []
         while first or position < bounds["hi"]:
-            start = utc_wall_clock()
             end = position + step
-            batch = window_scan(source, spec.cursor, cursor_text(position), cursor_text(end), include_lower=first)
-            gate = self._stage_and_gate(spec, None if batch.isEmpty() else batch)
-            outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", gate.rows, 0, gate.messages, saved, saved)
-            if not gate.valid:
-                outcome.status = "FAILED"
-                outcome.audit_id = self._audit(outcome, start)
-                outcomes.append(outcome)
-                raise LoadFailed(f"slice after {cursor_text(position)} failed: " + "; ".join(gate.messages), outcomes)
-            if gate.rows:
-                outcome.rows_loaded = apply_batch(
-                    self.warehouse, spec.target, self.warehouse.read(LAYER, stage_table_name(spec.target)), spec.key, gate.rows
-                )
-            saved = cursor_text(end)
-            self.cursors.save(spec.target, spec.cursor, saved)
-            outcome.cursor_after = saved
-            outcome.audit_id = self._audit(outcome, start)
+            outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=saved, cursor_after=saved)
+            with self._audited(outcome, outcomes):
+                batch = window_scan(source, spec.cursor, cursor_text(position), cursor_text(end), include_lower=first)
+                gate = self._stage_and_gate(spec, None if batch.isEmpty() else batch)
+                outcome.rows_extracted, outcome.messages = gate.rows, gate.messages
+                if gate.valid:
+                    if gate.rows:
+                        staged = self.warehouse.read(LAYER, stage_table_name(spec.target))
+                        bootstrap_target(self.warehouse, spec.target, staged)
+                        outcome.rows_loaded = apply_batch(self.warehouse, spec.target, staged, spec.key, gate.rows)
+                    saved = cursor_text(end)
+                    self.cursors.save(spec.target, spec.cursor, saved)
+                    outcome.cursor_after = saved
+                else:
+                    outcome.status = "FAILED"
             outcomes.append(outcome)
             position, first = end, False
         return outcomes

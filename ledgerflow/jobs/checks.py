@@ -1,7 +1,7 @@
 """Quality-check jobs over a snapshot folder's bronze tables.
 
-These return the check results as data (report-only).  The refresh jobs use
-:func:`ledgerflow.operators.quality.enforce` to fail a step on any violation.
+These return the check results as data.  On the command line a job that
+reports a failing check exits with 1, unless it is run with ``--report-only``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.jobs.models import SalesStar
 from ledgerflow.operators.quality import duplicate_values, not_null_counts, relationship_violations
 from ledgerflow.plans.checks import full_report, gold_report, silver_report
+from ledgerflow.refresh import log_report
 
 
 def line_not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,4 +50,7 @@ def silver_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_report(SalesStar.from_folder(spark, folder).checked_gold())
+    """The gold checks, run after the silver checks of the same models have been reported."""
+    star = SalesStar.from_folder(spark, folder)
+    log_report(silver_report(star.silver()).collect())
+    return gold_report(star.checked_gold())

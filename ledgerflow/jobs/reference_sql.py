@@ -493,3 +493,38 @@ GATE_OFFENDERS_SQL = " UNION ALL ".join(
 FROM {src} WHERE last_updated > {_cursor(t)} GROUP BY id HAVING id IS NULL OR count(*) > 1"""
     for t, s, src, _ in _PAIRS
 )
+
+ITEMS_BOUGHT_TOGETHER_SQL = MODELS + """,
+basket AS (SELECT DISTINCT invoice_no, item_code FROM fact_sales WHERE item_code IS NOT NULL),
+per_item AS (SELECT item_code, count(*) AS n FROM basket GROUP BY item_code)
+SELECT a.item_code AS item_a, b.item_code AS item_b, count(*) AS baskets, any_value(pa.n) AS baskets_a, any_value(pb.n) AS baskets_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT invoice_no) FROM basket) / (any_value(pa.n) * any_value(pb.n)) AS lift
+FROM basket a JOIN basket b ON a.invoice_no = b.invoice_no AND a.item_code < b.item_code
+JOIN per_item pa ON pa.item_code = a.item_code JOIN per_item pb ON pb.item_code = b.item_code
+GROUP BY a.item_code, b.item_code HAVING count(*) >= 2"""
+
+CUSTOMER_RETENTION_SQL = MODELS + """,
+active AS (SELECT DISTINCT customer_code, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+           FROM fact_sales WHERE customer_code IS NOT NULL AND invoice_date IS NOT NULL),
+cohort AS (SELECT customer_code, min(month) AS cohort_month FROM active GROUP BY customer_code)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_after, count(*) AS customers,
+       (SELECT count(*) FROM cohort c WHERE c.cohort_month = cohort.cohort_month) AS cohort_size
+FROM active JOIN cohort USING (customer_code) GROUP BY cohort_month, month"""
+
+UNBACKED_RETURNS_SQL = MODELS + """,
+known AS (SELECT * FROM fact_sales
+          WHERE customer_code IS NOT NULL AND item_code IS NOT NULL AND invoice_date IS NOT NULL AND quantity IS NOT NULL),
+balanced AS (SELECT *, CAST(sum(quantity) OVER (PARTITION BY customer_code, item_code ORDER BY invoice_date
+                                                RANGE UNBOUNDED PRECEDING) AS DECIMAL(28,2)) AS balance FROM known)
+SELECT invoice_line_id, customer_code, item_code, invoice_date, quantity, balance FROM balanced WHERE quantity < 0 AND balance < 0"""
+
+CUSTOMER_HISTORY_SQL = MODELS + """,
+version AS (
+    SELECT *, lag(last_updated) OVER w AS earlier, lead(last_updated) OVER w AS valid_to FROM stg_customer
+    WHERE last_updated IS NOT NULL WINDOW w AS (PARTITION BY customer_code ORDER BY last_updated, customer_id))
+SELECT v.customer_id, v.customer_code, v.customer_name, v.address,
+       CASE WHEN earlier IS NOT NULL THEN v.last_updated END AS valid_from, valid_to,
+       count(f.invoice_line_id) AS lines, CAST(coalesce(sum(f.amount), 0) AS DECIMAL(28,2)) AS amount
+FROM version v LEFT JOIN fact_sales f ON f.customer_code = v.customer_code AND f.invoice_date IS NOT NULL
+ AND (earlier IS NULL OR f.invoice_date >= v.last_updated) AND (valid_to IS NULL OR f.invoice_date < valid_to)
+GROUP BY ALL"""

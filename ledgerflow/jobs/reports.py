@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.models import SalesStar
+from ledgerflow.plans import behaviour
 from ledgerflow.plans import reports as R
 
 
@@ -34,3 +35,20 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return R.frequent_items(SalesStar.from_folder(spark, folder).stg_invoice2())
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.items_bought_together(SalesStar.from_folder(spark, folder).dated_lines())
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.customer_retention(SalesStar.from_folder(spark, folder).customer_lines())
+
+
+def unbacked_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.unbacked_returns(SalesStar.from_folder(spark, folder).customer_lines())
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    star = SalesStar.from_folder(spark, folder)
+    return behaviour.customer_history(star.stg_customer(), star.customer_lines())

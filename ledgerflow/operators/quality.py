@@ -225,11 +225,3 @@ class ChecksFailed(RuntimeError):
         self.report_rows = report_rows
         failing = [f"{r['model']}.{r['column_name']} {r['check_name']}: {r['failures']}" for r in report_rows if r["status"] == "fail"]
         super().__init__("data-quality checks failed: " + "; ".join(failing))
-
-
-def enforce(report: DataFrame, report_only: bool = False) -> list:
-    """Collect a (small) check report; raise :class:`ChecksFailed` if any check fails."""
-    rows = report.collect()
-    if not report_only and any(r["status"] == "fail" for r in rows):
-        raise ChecksFailed(rows)
-    return rows

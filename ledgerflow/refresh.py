@@ -10,20 +10,23 @@ are checked first and published only if every check passes.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.bronze import BronzeLoader, LoadOutcome
-from ledgerflow.operators.quality import enforce
+from ledgerflow.operators.quality import ChecksFailed
 from ledgerflow.plans import gold, silver
-from ledgerflow.plans.checks import full_report
+from ledgerflow.plans.checks import gold_report, silver_report
 from ledgerflow.sales import LoadSpec
 from ledgerflow.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SILVER_MODELS = ("stg_customer", "stg_invoice1", "stg_invoice2")
 GOLD_MODELS = ("dim_customer", "dim_item", "fact_sales")
 
@@ -83,6 +86,31 @@ def layer_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return models
 
 
+def log_report(rows: list) -> None:
+    """Log every check of a finished layer; failing ones as warnings."""
+    for r in rows:
+        level = logging.WARNING if r["status"] == "fail" else logging.INFO
+        log.log(level, "%s %s.%s: %s failures", r["check_name"], r["model"], r["column_name"], r["failures"])
+
+
+def check_layers(
+    models: dict[str, DataFrame], report_only: bool = False, report: Callable[[list], None] = log_report
+) -> list:
+    """Run the silver checks, report them, then do the same for the gold checks; returns all rows.
+
+    Raises :class:`ledgerflow.operators.quality.ChecksFailed` after both reports
+    if any check fails, unless ``report_only``.
+    """
+    rows = []
+    for layer in (silver_report, gold_report):
+        finished = layer(models).collect()
+        report(finished)
+        rows += finished
+    if not report_only and any(r["status"] == "fail" for r in rows):
+        raise ChecksFailed(rows)
+    return rows
+
+
 @dataclass
 class RefreshResult:
     loads: list[LoadOutcome]
@@ -108,7 +136,7 @@ def daily_refresh(
     loads = loader.load_all(specs, sources)
     publish_silver(warehouse)
     if check_before_publish:
-        enforce(full_report({**layer_models(warehouse), **build_gold(warehouse)}), report_only)
+        check_layers({**layer_models(warehouse), **build_gold(warehouse)}, report_only)
     gold_rows = publish_gold(warehouse)
-    report = enforce(full_report(layer_models(warehouse)), report_only)
+    report = check_layers(layer_models(warehouse), report_only)
     return RefreshResult(loads, silver_rows(warehouse), gold_rows, report)

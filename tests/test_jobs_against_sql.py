@@ -71,6 +71,10 @@ CASES = [
     (reports.customer_revenue_rank, R.CUSTOMER_REVENUE_RANK_SQL),
     (reports.item_sales_rank, R.ITEM_SALES_RANK_SQL),
     (reports.invoice_totals, R.INVOICE_TOTALS_SQL),
+    (reports.items_bought_together, R.ITEMS_BOUGHT_TOGETHER_SQL),
+    (reports.customer_retention, R.CUSTOMER_RETENTION_SQL),
+    (reports.unbacked_returns, R.UNBACKED_RETURNS_SQL),
+    (reports.customer_history, R.CUSTOMER_HISTORY_SQL),
 ]
 
 
