@@ -17,7 +17,7 @@ from ledgerflow.session import build_session
 
 # Columns that make a result a check report.
 REPORT_COLUMNS = {"column_name", "failures", "status"}
-JOB_MODULES = ("models", "loads", "checks", "diagnostics", "reports", "refresh", "streams")
+JOB_MODULES = ("models", "loads", "repairs", "changes", "checks", "diagnostics", "reports", "refresh", "streams")
 
 
 def resolve(job: str):

@@ -36,6 +36,7 @@ from ledgerflow.functions.cursor import INITIAL_CURSOR, cursor_literal, highest_
 from ledgerflow.operators.columns import fold_columns, ingestion_stamp, resolve_column, utc_now
 from ledgerflow.operators.quality import NO_RECORDS, GateResult, evaluate_gate
 from ledgerflow.operators.joins import fits_broadcast
+from ledgerflow.operators.reconcile import differences, reconciled
 from ledgerflow.operators.upsert import keyed_upsert
 from ledgerflow.sales import LoadSpec
 from ledgerflow.sources.scans import cursor_type, incremental_scan, window_scan
@@ -291,6 +292,49 @@ class BronzeLoader:
                 self.cursors.save(spec.target, spec.cursor, newest)
             outcome.cursor_after = newest
 
+    def replay_missed(self, spec: LoadSpec, source: DataFrame) -> tuple[LoadOutcome, DataFrame]:
+        """Load the rows that a strict cursor misses: not after the saved cursor, with a key the target lacks.
+
+        They pass the key gate and the upsert of the daily load, but the saved
+        cursor stays where it is.  Returns the outcome and the staged rows; a failed
+        gate raises :class:`LoadFailed` with the rows still staged.
+        """
+        before = self.cursors.get(spec.target)
+        outcome = LoadOutcome(spec.target, spec.source_name, "SUCCESS", 0, 0, cursor_before=before, cursor_after=before)
+        with self._audited(outcome):
+            bound = cursor_literal(before or INITIAL_CURSOR, cursor_type(source, spec.cursor))
+            late = source.where((F.col(spec.cursor) <= bound) & F.col(spec.key).isNotNull())
+            bootstrap_target(self.warehouse, spec.target, fold_columns(source, "upper"))
+            held = self.warehouse.read(LAYER, spec.target).select(F.col(spec.key).alias("__held_key"))
+            late = late.join(held, F.col(spec.key) == F.col("__held_key"), "left_anti")
+            staged, _ = stage_batch(self.warehouse, spec.target, late)
+            gate = evaluate_gate(staged, spec.key, spec.source_name, spec.cursor)
+            outcome.rows_extracted, outcome.messages = gate.rows, gate.messages
+            if gate.valid:
+                outcome.rows_loaded = apply_batch(self.warehouse, spec.target, staged, spec.key, gate.rows)
+            else:
+                outcome.status = "FAILED"
+            if self.cursors.get(spec.target) != before:
+                raise RuntimeError(f"the saved cursor of {spec.target} moved during a replay")
+        return outcome, staged
+
+    def reconcile(self, spec: LoadSpec, source: DataFrame) -> DataFrame:
+        """Make the target equal to its source, deletes included; cursors play no part.
+
+        Returns the written list of keys and actions (see
+        :func:`ledgerflow.operators.reconcile.differences`).  Keys whose source rows
+        disagree are reported and left as they are.
+        """
+        bootstrap_target(self.warehouse, spec.target, fold_columns(source, "upper"))
+        target = self.warehouse.read(LAYER, spec.target)
+        key = resolve_column(target, spec.key)
+        log_name = f"{spec.target}_RECONCILED"
+        self.warehouse.replace(LAYER, log_name, differences(target, source, key))
+        actions = self.warehouse.read(LAYER, log_name)
+        if not actions.where("action <> 'conflict'").isEmpty():
+            self.warehouse.replace(LAYER, spec.target, reconciled(target, source, key, actions))
+        return actions
+
     def backfill(self, spec: LoadSpec, source: DataFrame, step: timedelta = timedelta(days=7)) -> list[LoadOutcome]:
         """Catch up in cursor slices of ``step``, saving the cursor after each slice.
 

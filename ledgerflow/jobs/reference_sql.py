@@ -528,3 +528,74 @@ SELECT v.customer_id, v.customer_code, v.customer_name, v.address,
 FROM version v LEFT JOIN fact_sales f ON f.customer_code = v.customer_code AND f.invoice_date IS NOT NULL
  AND (earlier IS NULL OR f.invoice_date >= v.last_updated) AND (valid_to IS NULL OR f.invoice_date < valid_to)
 GROUP BY ALL"""
+
+# ---------------------------------------------------------------- changes and repairs
+
+
+def _exported_batch(target: str, source: str) -> str:
+    table = "line_changes" if target == "INVOICE2" else source
+    return f"(SELECT * FROM {table} WHERE last_updated > {_cursor(target)})"
+
+
+_ALL_GATES_PASS = " AND ".join(
+    f"(SELECT count(*) = count(id) AND count(id) = count(DISTINCT id) FROM {_exported_batch(t, src)})" for t, _, src, _ in _PAIRS
+)
+_LOADED = ", ".join(
+    f"""{bronze.replace("bronze", "loaded")} AS (
+    SELECT * FROM {bronze} t WHERE NOT ({_ALL_GATES_PASS}) OR t.id NOT IN (SELECT id FROM {_exported_batch(t, src)} WHERE id IS NOT NULL)
+    UNION ALL SELECT * FROM {_exported_batch(t, src)} WHERE {_ALL_GATES_PASS})"""
+    for t, _, src, bronze in _PAIRS
+)
+
+
+def _after_load(models: str) -> str:
+    """The model definitions once more, under other names and over the loaded tables."""
+    for old, new in (("bronze_", "loaded_"), ("stg_", "new_stg_"), ("dim_", "new_dim_"), ("fact_sales", "new_fact_sales")):
+        models = models.replace(old, new)
+    return models
+
+
+_BEFORE_AND_AFTER = MODELS + ", " + _LOADED + "," + _after_load(MODELS.removeprefix("WITH "))
+_FEED = "invoice_id, invoice_no, invoice_date, customer_id, customer_code, item_code, quantity, unit_price, discount, amount, last_updated"
+
+FACT_CHANGE_FEED_SQL = _BEFORE_AND_AFTER + f""",
+gone AS (SELECT invoice_line_id, {_FEED} FROM fact_sales EXCEPT SELECT invoice_line_id, {_FEED} FROM new_fact_sales),
+come AS (SELECT invoice_line_id, {_FEED} FROM new_fact_sales EXCEPT SELECT invoice_line_id, {_FEED} FROM fact_sales)
+SELECT invoice_line_id, CASE WHEN invoice_line_id IN (SELECT invoice_line_id FROM gone) THEN 'update' ELSE 'insert' END AS change, {_FEED}
+FROM come
+UNION ALL
+SELECT invoice_line_id, 'delete', {_FEED} FROM gone WHERE invoice_line_id NOT IN (SELECT invoice_line_id FROM come)"""
+
+ITEM_KEY_DRIFT_SQL = _BEFORE_AND_AFTER.replace(_ALL_GATES_PASS, "true") + """
+SELECT o.item_code, o.item_key AS old_key, n.item_key AS new_key,
+       (SELECT count(*) FROM fact_sales f WHERE f.item_code = o.item_code) AS fact_rows
+FROM dim_item o JOIN new_dim_item n ON n.item_code = o.item_code WHERE o.item_key <> n.item_key"""
+
+
+def _reconciled(target: str, source: str, bronze: str) -> str:
+    return f"""
+SELECT '{target}' AS table_name, id, action FROM (
+    SELECT coalesce(s.id, b.id) AS id,
+           CASE WHEN s.id IS NULL THEN 'delete' WHEN s.versions > 1 THEN 'conflict' WHEN b.id IS NULL THEN 'insert'
+                WHEN s.content IS DISTINCT FROM b.content THEN 'update' END AS action
+    FROM (SELECT id, count(DISTINCT content) AS versions, any_value(content) AS content
+          FROM (SELECT id, CAST(t AS VARCHAR) AS content FROM {source} t WHERE id IS NOT NULL) GROUP BY id) s
+    FULL JOIN (SELECT id, CAST(t AS VARCHAR) AS content FROM {bronze} t) b ON s.id = b.id)
+WHERE action IS NOT NULL"""
+
+
+RECONCILE_WITH_SOURCE_SQL = " UNION ALL ".join(_reconciled(t, src, bronze) for t, _, src, bronze in _PAIRS)
+
+LATE_CHANGE_REPLAY_SQL = (
+    "WITH late AS ("
+    + " UNION ALL ".join(
+        f"""SELECT {i} AS ord, '{t}' AS table_name, id, last_updated FROM {src} s
+    WHERE last_updated <= {_cursor(t)} AND id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {bronze} b WHERE b.id = s.id)"""
+        for i, (t, _, src, bronze) in enumerate(_PAIRS)
+    )
+    + """),
+failed AS (SELECT min(ord) AS ord FROM (SELECT ord FROM late GROUP BY ord, id HAVING count(*) > 1))
+SELECT table_name, id, last_updated, ord < coalesce((SELECT ord FROM failed), 9) AS loaded,
+       (SELECT max(last_watermark_value) FROM load_cursor c WHERE upper(c.table_name) = late.table_name) AS saved_cursor
+FROM late WHERE ord <= coalesce((SELECT ord FROM failed), 9)"""
+)

@@ -11,7 +11,7 @@ global window.  Only one count per partition reaches the driver.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import DEFAULT_HOT_ROWS, lookup
@@ -101,3 +101,19 @@ def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = Tr
         name, F.lit(null_rank[0][0] if null_rank else None).cast("long")
     )
     return valued.unionByName(unvalued).drop("__position")
+
+
+def running_totals(df: DataFrame, position: str, sums: dict[str, Column], stretch_rows: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Append the sum of each column over all rows up to and including this one, by ``position`` (1..n).
+
+    Positions are cut into stretches that are summed on their own; the total
+    before each stretch comes from one row per stretch.
+    """
+    rows = df.select("*", F.floor((F.col(position) - 1) / stretch_rows).alias("__stretch"), *[c.alias(f"__{name}") for name, c in sums.items()])
+    so_far = Window.partitionBy("__stretch").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(F.lit(0)).orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.groupBy("__stretch").agg(*[F.sum(f"__{name}").alias(f"__{name}") for name in sums])
+    stretches = stretches.select("__stretch", *[F.coalesce(F.sum(f"__{name}").over(before), F.lit(0)).alias(f"__before_{name}") for name in sums])
+    rows = rows.select("*", *[F.sum(f"__{name}").over(so_far).alias(f"__within_{name}") for name in sums])
+    rows = rows.join(F.broadcast(stretches), "__stretch")
+    return rows.select(*df.columns, *[(F.col(f"__before_{name}") + F.col(f"__within_{name}")).alias(name) for name in sums])

@@ -15,6 +15,7 @@ TABLES = [
     "bronze_invoice_line",
     "load_cursor",
     "load_audit",
+    "line_changes",
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, duck_rows, folder, spark_rows
-from ledgerflow.jobs import checks, diagnostics, loads, models, reference_sql as R, refresh, reports, streams
+from ledgerflow.jobs import changes, checks, diagnostics, loads, models, reference_sql as R, refresh, repairs, reports, streams
 
 CASES = [
     (models.select_rename_customers, R.SELECT_RENAME_CUSTOMERS_SQL),
@@ -71,6 +71,10 @@ CASES = [
     (reports.customer_revenue_rank, R.CUSTOMER_REVENUE_RANK_SQL),
     (reports.item_sales_rank, R.ITEM_SALES_RANK_SQL),
     (reports.invoice_totals, R.INVOICE_TOTALS_SQL),
+    (changes.fact_change_feed, R.FACT_CHANGE_FEED_SQL),
+    (changes.item_key_drift, R.ITEM_KEY_DRIFT_SQL),
+    (repairs.reconcile_with_source, R.RECONCILE_WITH_SOURCE_SQL),
+    (repairs.late_change_replay, R.LATE_CHANGE_REPLAY_SQL),
     (reports.items_bought_together, R.ITEMS_BOUGHT_TOGETHER_SQL),
     (reports.customer_retention, R.CUSTOMER_RETENTION_SQL),
     (reports.unbacked_returns, R.UNBACKED_RETURNS_SQL),
