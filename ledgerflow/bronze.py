@@ -38,7 +38,9 @@ from ledgerflow.operators.quality import NO_RECORDS, GateResult, evaluate_gate
 from ledgerflow.operators.joins import fits_broadcast
 from ledgerflow.operators.reconcile import differences, reconciled
 from ledgerflow.operators.upsert import keyed_upsert
+from ledgerflow.parts import PartedTable
 from ledgerflow.sales import LoadSpec
+from ledgerflow.sources.ranges import range_number, table_ranges
 from ledgerflow.sources.scans import cursor_type, incremental_scan, window_scan
 from ledgerflow.warehouse import Warehouse
 
@@ -109,12 +111,16 @@ def stage_batch(warehouse: Warehouse, target: str, batch: DataFrame, layer: str
 def apply_batch(warehouse: Warehouse, target: str, staged: DataFrame, key: str, rows: int, layer: str = LAYER) -> int:
     """Upsert a staged batch into the target by key; returns rows staged (0 writes nothing).
 
-    A target in a table format with ``MERGE`` is merged in place; a Parquet
-    target gets a complete new version that is switched in after it is
-    written.
+    A target in a table format with ``MERGE`` is merged in place, and a target
+    kept in parts gets new versions of the parts it touches.  Any other gets a
+    complete new version that is switched in after it is written.
     """
     if rows == 0:
         return 0
+    parted = PartedTable.find(warehouse, layer, target)
+    if parted:
+        parted.upsert(staged, key, rows)
+        return rows
     if warehouse.supports_merge(layer, target):
         current = warehouse.read(layer, target).columns
         aligned = staged.toDF(*[next((c for c in current if c.lower() == s.lower()), s) for s in staged.columns])
@@ -439,6 +445,28 @@ def load_snapshot_then_increment(
     return results
 
 
+def copy_in_ranges(warehouse: Warehouse, source: DataFrame, name: str, key: str, layer: str = LAYER, readers: int = 16) -> DataFrame:
+    """Copy a whole source table in balanced key ranges, each written by a reader of its own.
+
+    Writes the copy as ``name`` and the ranges with their bounds and rows as
+    ``name_RANGES``.  Returns one row about the copy: its rows and distinct keys, the
+    ranges that hold keys, and the rows of the largest range with several keys.
+    """
+    ranges = table_ranges(source, key, readers)
+    listed = [(number, r.lower, r.upper, r.rows) for number, r in enumerate(ranges, 1)]
+    schema = "number int, lower bigint, upper bigint, rows bigint"
+    warehouse.replace(layer, f"{name}_RANGES", warehouse.spark.createDataFrame(listed, schema))
+    number = range_number(key, ranges).alias("__range")
+    warehouse.replace(layer, name, source.select("*", number).hint("rebalance", "__range").drop("__range"))
+    copy = warehouse.read(layer, name).select(number, F.col(key).alias("__key"))
+    held = copy.groupBy("__range").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("__key").alias("ids"))
+    several = F.max(F.when(F.col("ids") > 1, F.col("rows")))
+    return held.agg(
+        F.lit(name).alias("table_name"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("ids"), F.lit(0)).alias("ids"),
+        F.count_if(F.col("__range") > 0).alias("ranges"), F.coalesce(several, F.lit(0)).alias("largest_range"),
+    )
+
+
 def bootstrap_target(warehouse: Warehouse, target: str, stamped_batch: DataFrame, layer: str = LAYER) -> bool:
     """Create the layer schemas and an empty target shaped like the batch if none exists."""
     warehouse.create_layers()

@@ -98,6 +98,30 @@ class CursorStore:
         self.warehouse.replace(self.layer, self.name, others.unionByName(row.select(*current.columns)))
 
 
+class CheckLog:
+    """The results of every run's quality checks, kept in a warehouse layer.
+
+    Each run adds one row per check with the run's number, from 1, and the model's
+    row count at that time; earlier runs' rows are never rewritten.
+    """
+
+    COLUMNS = "run int, model string, column_name string, check_name string, model_rows bigint, failures bigint, status string"
+
+    def __init__(self, warehouse: Warehouse, layer: str = "gold", name: str = "quality_log"):
+        self.warehouse, self.layer, self.name = warehouse, layer, name
+
+    def table(self) -> DataFrame:
+        self.warehouse.create_empty(self.layer, self.name, T.StructType.fromDDL(self.COLUMNS))
+        return self.warehouse.read(self.layer, self.name)
+
+    def append(self, report: list, model_rows: dict[str, int]) -> int:
+        """Add a finished report; returns the run's number."""
+        run = int(self.table().agg(F.max("run")).first()[0] or 0) + 1
+        rows = [(run, r["model"], r["column_name"], r["check_name"], model_rows[r["model"]], r["failures"], r["status"]) for r in report]
+        self.warehouse.append(self.layer, self.name, self.warehouse.spark.createDataFrame(rows, self.COLUMNS))
+        return run
+
+
 class AuditLog:
     """The append-only load audit table kept in a warehouse layer."""
 

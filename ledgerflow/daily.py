@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import refresh
 from ledgerflow.bronze import BronzeLoader, ChangeReader, LoadFailed
+from ledgerflow.control import CheckLog
 from ledgerflow.operators.quality import ChecksFailed
+from ledgerflow.parts import restore_parted
 from ledgerflow.sales import SALES_LOADS
 from ledgerflow.session import build_session
 from ledgerflow.sources.files import TableFolder
@@ -32,8 +34,10 @@ def run_daily(
 ) -> refresh.RefreshResult:
     """Refresh the warehouse under ``root``, which is created on the first run."""
     warehouse = Warehouse(spark, root, schema_prefix)
+    restore_parted(warehouse)
     warehouse.restore()
-    return refresh.daily_refresh(warehouse, BronzeLoader(warehouse), list(SALES_LOADS), sources, report_only)
+    loader, log = BronzeLoader(warehouse), CheckLog(warehouse)
+    return refresh.daily_refresh(warehouse, loader, list(SALES_LOADS), sources, report_only, check_log=log)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -8,6 +8,7 @@ produced: the new bronze table, the appended audit rows or the cursors.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,16 @@ from ledgerflow.bronze import (
     LoadFailed,
     apply_batch,
     bootstrap_target,
+    copy_in_ranges,
     load_snapshot_then_increment,
     stage_batch,
     stage_table_name,
 )
 from ledgerflow.control import saved_cursor_or_initial
+from ledgerflow.functions.dates import parse_date_sql
 from ledgerflow.operators.columns import fold_columns, ingestion_stamp
 from ledgerflow.operators.upsert import keyed_upsert
+from ledgerflow.parts import PartedTable
 from ledgerflow.sales import SALES_LOADS, SNAPSHOT_CURSOR_TABLE, spec_for
 from ledgerflow.sources.files import TableFolder
 from ledgerflow.sources.scans import incremental_scan, ordered_changes
@@ -161,6 +165,34 @@ def backfill_in_slices(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(LAYER, spec.target)
 
 
+LINE_MONTH = f"date_format({parse_date_sql('`date`')}, 'yyyy-MM')"
+
+
+def upsert_touched_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exported line changes into bronze lines kept by month of their date; one row per month."""
+    wh = open_snapshot(spark, folder)
+    loader = BronzeLoader(wh, *control_of(wh))
+    spec = spec_for("INVOICE2")
+    lines = wh.read(LAYER, spec.target)
+    wh.spark.sql(f"DROP TABLE {wh.qualified(LAYER, spec.target)}")  # the entry only; the folder's files stay
+    before = PartedTable.create(wh, LAYER, spec.target, lines, LINE_MONTH).current
+    try:
+        loader.load(spec, TableFolder(spark, folder).read("line_changes"))
+    except LoadFailed:
+        pass  # a failed gate leaves every month as it was
+    after = PartedTable.find(wh, LAYER, spec.target).current
+    months = [(month, after.get(month, (0, ""))[0], before.get(month) != after.get(month)) for month in before | after]
+    months = spark.createDataFrame(months, "month string, rows bigint, rewritten boolean")
+    return months.select(F.try_to_date("month", "yyyy-MM").alias("month"), "rows", "rewritten")
+
+
+def parallel_source_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """First copy of each source table in balanced id ranges; one row per table about the copy and its ranges."""
+    wh = fresh_warehouse(spark)
+    copies = [copy_in_ranges(wh, TableFolder(spark, folder).read(spec.source_table), spec.source_table, spec.key) for spec in SALES_LOADS]
+    return reduce(DataFrame.unionAll, copies)
+
+
 def quarantine_bad_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined invoice line rows (NULL or repeated ids) of the pending batch."""
     loader = _loader(spark, folder)
@@ -260,8 +292,6 @@ def _pending_batches(spark: SparkSession, folder: str) -> list[tuple]:
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per target: batch rows, emptiness and highest cursor of the pending change batch."""
-    from functools import reduce
-
     parts = [
         batch.agg(
             F.lit(spec.target).alias("table_name"),
@@ -276,8 +306,6 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: the key gate of its pending change batch."""
-    from functools import reduce
-
     from ledgerflow.operators.quality import key_gate
 
     parts = [key_gate(batch, spec.key, spec.source_name) for spec, batch in _pending_batches(spark, folder)]

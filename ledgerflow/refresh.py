@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.bronze import BronzeLoader, LoadOutcome
+from ledgerflow.control import CheckLog
 from ledgerflow.operators.quality import ChecksFailed
 from ledgerflow.plans import gold, silver
 from ledgerflow.plans.checks import gold_report, silver_report
@@ -117,6 +118,7 @@ class RefreshResult:
     silver_rows: dict[str, int]
     gold_rows: dict[str, int]
     report: list
+    run: int | None = None
 
 
 def daily_refresh(
@@ -126,17 +128,24 @@ def daily_refresh(
     sources: dict[str, DataFrame],
     report_only: bool = False,
     check_before_publish: bool = False,
+    check_log: CheckLog | None = None,
 ) -> RefreshResult:
     """Bronze load, silver views, gold tables, then silver and gold checks.
 
     Raises :class:`ledgerflow.bronze.LoadFailed` if the bronze load fails and
     :class:`ledgerflow.operators.quality.ChecksFailed` on failing checks
-    (after the report is complete) unless ``report_only``.
+    (after the report is complete) unless ``report_only``.  With a ``check_log``
+    the report is kept there first, so a failed run leaves its results behind.
     """
     loads = loader.load_all(specs, sources)
     publish_silver(warehouse)
     if check_before_publish:
         check_layers({**layer_models(warehouse), **build_gold(warehouse)}, report_only)
     gold_rows = publish_gold(warehouse)
-    report = check_layers(layer_models(warehouse), report_only)
-    return RefreshResult(loads, silver_rows(warehouse), gold_rows, report)
+    report = check_layers(layer_models(warehouse), report_only=True)
+    result = RefreshResult(loads, silver_rows(warehouse), gold_rows, report)
+    if check_log:
+        result.run = check_log.append(report, result.silver_rows | gold_rows)
+    if not report_only and any(r["status"] == "fail" for r in report):
+        raise ChecksFailed(report)
+    return result

@@ -95,9 +95,10 @@ class Warehouse:
         return rows[0]["data_type"] if rows else ""
 
     # ------------------------------------------------------------ writes
-    def _new_location(self, layer: str, name: str) -> str:
+    def new_location(self, layer: str, name: str, kind: str = "v") -> str:
+        """An unused folder for a version of a table; later ones sort after earlier ones."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{layer}/{name.lower()}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{layer}/{name.lower()}/{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
 
     def _point(self, layer: str, name: str, location: str, schema: T.StructType) -> None:
         """Make the catalog table read ``location``; its columns follow those of the files."""
@@ -127,19 +128,23 @@ class Warehouse:
         A session without a lasting metastore starts with an empty catalog.  The
         newest version whose write has committed is a table's current one.
         """
+        missing = {table: folder for table, folder in sorted(self.newest_folders("v").items()) if not self.exists(*table)}
+        for (layer, name), folder in missing.items():
+            self.attach(layer, name, folder)
+        return [f"{layer}.{name}" for layer, name in missing]
+
+    def newest_folders(self, kind: str) -> dict[tuple[str, str], str]:
+        """By layer and table, the newest completely written folder of a kind (see :meth:`new_location`)."""
         jvm = self.spark._jvm
         newest: dict[tuple[str, str], str] = {}
         for layer in LAYERS:
-            pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/*/v-*/_SUCCESS")
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/*/{kind}-*/_SUCCESS")
             store = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
             for status in store.globStatus(pattern) or []:
                 version = status.getPath().getParent()
                 table = (layer, version.getParent().getName())
                 newest[table] = max(newest.get(table, ""), version.getName())
-        missing = [table for table in sorted(newest) if not self.exists(*table)]
-        for layer, name in missing:
-            self.attach(layer, name, f"{self.root}/{layer}/{name}/{newest[layer, name]}")
-        return [f"{layer}.{name}" for layer, name in missing]
+        return {(layer, name): f"{self.root}/{layer}/{name}/{version}" for (layer, name), version in newest.items()}
 
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table's contents in full; returns the number of rows written.
@@ -149,7 +154,7 @@ class Warehouse:
         row count is observed during the write, not by another pass.
         """
         self.create_layers((layer,))
-        location = self._new_location(layer, name)
+        location = self.new_location(layer, name)
         written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         self._point(layer, name, location, df.schema)
