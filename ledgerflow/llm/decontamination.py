@@ -191,7 +191,10 @@ def find_contained_items(
 def remove_contaminated(
     docs: DataFrame, items: DataFrame, doc_text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
-    """The documents that contain no test item, with all their columns."""
+    """The documents that contain no test item, with all their columns, whatever their names.
+
+    NULL and empty texts stay, and so does everything if there are no items.
+    """
 
     def clean(index_items: list[tuple[int, bytes]], place: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,10 @@ neighbouring one, so near diagonals are merged before a span is judged.
 
 from __future__ import annotations
 
+import string
+
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import written
@@ -54,7 +56,7 @@ def scan_licenses(
 ) -> DataFrame:
     """License phrases and notices of each document.
 
-    Words are runs of letters and digits of the lower-cased text.  Returns
+    Words are runs of letters and digits, with A-Z in lower case.  Returns
     ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (the first and last of them), ``base_labels``, ``labels``
     (with those of notices) and ``score``, the best share of a notice found.
@@ -62,7 +64,7 @@ def scan_licenses(
     """
     spark = docs.sparkSession
     templates = [
-        (number, label, base, place, len(words) - 1, _pair_hash(*words[place : place + 2]), *words[place : place + 2])
+        (number, label, base, place, len(words), _pair_hash(*words[place : place + 2]), *words[place : place + 2])
         for number, (text, label, base) in enumerate(
             [*((t, n, True) for t, n in phrases.items()), *((t, n, False) for t, n in notices.items())]
         )
@@ -72,10 +74,11 @@ def scan_licenses(
     known = sorted({t[5] for t in templates})
     pairs = spark.createDataFrame(
         templates,
-        "template int, label string, base boolean, place int, pairs int, hash bigint, word string, next_word string",
+        "template int, label string, base boolean, place int, length int, hash bigint, word string, next_word string",
     )
 
-    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), WORD_BREAKS), "")
+    lower = F.translate(F.coalesce(F.col(text_col), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_remove(F.split(lower, WORD_BREAKS), "")
     texts = docs.select(F.col(id_col).alias("doc_id"), words.alias("words"))
 
     def pair(i):
@@ -95,8 +98,8 @@ def scan_licenses(
     # The notices are a fixed list in this module or the caller's code.
     votes = found.join(F.broadcast(pairs), ["hash", "word", "next_word"])
     diagonal = (F.col("at") - F.col("place")).alias("diagonal")
-    spans = votes.groupBy("row", "template", "label", "base", "pairs", diagonal).agg(
-        F.count("*").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end")
+    spans = votes.groupBy("row", "template", "label", "base", "length", diagonal).agg(
+        F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("end")
     )
     # A span goes on while the next diagonal is near and begins where the last one ended.
     same = "row, template ORDER BY start, diagonal"
@@ -107,11 +110,16 @@ def scan_licenses(
             f"OR start - lag(end) OVER (PARTITION BY {same}) NOT BETWEEN 1 AND {MAX_SHIFT + 2} THEN 1 ELSE 0 END"
         ),
     ).withColumn("span", F.expr(f"sum(new) OVER (PARTITION BY {same})"))
-    spans = spans.groupBy("row", "template", "label", "base", "pairs", "span").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").cast("bigint").alias("start")
+    spans = spans.groupBy("row", "template", "label", "base", "length", "span").agg(
+        F.flatten(F.collect_set("places")).alias("places"), F.min("diagonal").cast("bigint").alias("start")
     )
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+    # A pair covers two words of the notice; each word counts once, however often the text repeats it.
+    covered = F.size(F.array_union("places", F.transform("places", lambda place: place + 1)))
+    share = covered / F.col("length")
     spans = spans.withColumn("share", share).filter(F.when(F.col("base"), F.col("share") == 1).otherwise(F.col("share") >= MIN_SHARE))
+    # Notices may differ in one deciding word; of those that begin together only the closest counts.
+    together = Window.partitionBy("row", "base").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    spans = spans.withColumn("closest", F.max("share").over(together)).filter(F.col("base") | (F.col("share") == F.col("closest")))
 
     def joined(column):
         return F.array_join(F.array_sort(F.collect_set(column)), ",")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import written
 from ledgerflow.llm.token_ids import ID_TYPE, text_encoder
+from ledgerflow.operators.joins import fits_broadcast
 
 GROUPS = 128
 SMALL_SHARE = 4
@@ -37,12 +38,19 @@ CUT_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 b
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Encode whole documents, end each with ``end_id``, and cut those longer than ``capacity``.
 
     All pieces of a cut document but the first are full.  NULL texts count as
     empty.  ``task`` and ``place`` number the pieces of each length within a task.
+    ``with_ids`` adds each piece's token ids as little-endian 32-bit numbers.
     """
     end = np.array([end_id], dtype=ID_TYPE).tobytes()
 
@@ -56,17 +64,17 @@ def cut_documents(
                 while start < total:
                     length = (total - start) % capacity or capacity
                     part = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, places[length]))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, places[length], part)[:columns])
                     places[length] += 1
                     start, piece = start + length, piece + 1
-            columns = list(zip(*rows)) or [[]] * 7
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "place"],
-            )
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            values = list(zip(*rows)) or [[]] * columns
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(values, types)], names=names)
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(cut, CUT_SCHEMA)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "place", *(["ids"] if with_ids else [])]
+    columns = len(names)
+    schema = CUT_SCHEMA + (", ids binary" if with_ids else "")
+    return docs.select(F.col(f"`{id_col}`").cast("bigint"), F.col(f"`{text_col}`").cast("string")).mapInArrow(cut, schema)
 
 
 def group_lengths(lengths: list[tuple[int, int]], groups: int) -> list[list[tuple[int, int]]]:
@@ -252,7 +260,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     as a written table does.
     """
     sizes = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    lengths = pieces.groupBy("length").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks")).collect()
+    histogram = {r["length"]: r["n"] for r in lengths}
     plan = plan_packing(histogram, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     first_row = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
@@ -273,26 +282,37 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             row = np.maximum(np.searchsorted(keys, length << 40 | number, side="right") - 1, first_row[length])
             sequence = plan[row, 3] + number - plan[row, 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence), pa.array(plan[row, 4])],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
+                [*batch.columns[:5], pa.array(sequence), pa.array(plan[row, 4]), *batch.columns[6:]],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *ids],
             )
 
+    ids = ["ids"] if "ids" in pieces.columns else []
+    if fits_broadcast(before, sum(r["tasks"] for r in lengths)):
+        before = F.broadcast(before)  # leaves the pieces where they are
     numbered = pieces.join(before, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("place") + F.col("before")).alias("number")
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("place") + F.col("before")).alias("number"), *ids
     )
     return numbered.mapInArrow(
         place,
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+        + (", ids binary" if ids else ""),
     )
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Cut whole documents into pieces and pack them into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece with its ``sequence_id`` and gapless ``offset``
     there.  NULL and empty texts are documents of just the end id; repeated rows
-    are packed once each.
+    are packed once each.  ``with_ids`` adds the token ids of each piece: those of a
+    sequence, in order of ``offset``, make its training example.
     """
-    return pack_pieces(written(cut_documents(docs, tokenizer, end_id, capacity, id_col, text_col), "pieces"), capacity)
+    return pack_pieces(written(cut_documents(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids), "pieces"), capacity)

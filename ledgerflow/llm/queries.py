@@ -59,9 +59,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_for_training(_table(spark, folder, "documents"))
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     tokenizer = os.path.join(default_folder(), "byte_bpe_50k.json")
-    return packing.pack_documents(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS, with_ids=with_ids)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

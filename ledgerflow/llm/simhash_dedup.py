@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_text import find_words, lower_case_table, text_chunks, white_space_table
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.storage import written
+from ledgerflow.llm.storage import unused_name, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -187,9 +187,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One document of each near-duplicate group, the one with the smallest id.
 
     Rows that repeat the kept id are the same document and stay; so do all
-    documents without an id, as none of them can be named.
+    documents without an id, as none of them can be named.  All columns are kept,
+    whatever their names.  NULL and empty texts are copies of each other.
     """
     groups = group_near_duplicates(docs, id_col, text_col)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, F.col(id_col) == F.col("kept_id"), "left_semi")
-    return named.unionAll(docs.filter(F.col(id_col).isNull()))
+    kept_id = unused_name(docs, "kept_id")
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(kept_id)).distinct()
+    named = docs.join(kept, F.col(f"`{id_col}`") == F.col(kept_id), "left_semi")
+    return named.unionAll(docs.filter(F.col(f"`{id_col}`").isNull()))

@@ -194,8 +194,12 @@ def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield grow(pa.Table.from_batches(held))
 
 
-def _remove(text_name: str, columns_kept: list[str]):
-    """Drop the words of all windows that did not turn out unique."""
+def _remove(text_name: str, columns_kept: list[str], keep_spacing: bool):
+    """Drop the words of all windows that did not turn out unique.
+
+    The others are joined by one space or, with ``keep_spacing``, keep what stands
+    between them, with a line break for each passage cut out.
+    """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,8 +221,15 @@ def _remove(text_name: str, columns_kept: list[str]):
                         change[places + WINDOW] -= 1
                     keep = np.flatnonzero(np.cumsum(change)[:words] == 0)
                     removed.append(words - len(keep))
-                    spans = zip(starts[first + keep].tolist(), ends[first + keep].tolist())
-                    kept.append(b" ".join([text[a:b] for a, b in spans]))
+                    if keep_spacing and len(keep) == words:
+                        kept.append(text[offsets[doc] : offsets[doc + 1]])
+                        continue
+                    begin, end = first + keep, first + keep
+                    if keep_spacing and len(keep):
+                        gap = np.diff(keep) > 1
+                        begin, end = begin[np.append(True, gap)], end[np.append(gap, True)]
+                    spans = zip(starts[begin].tolist(), ends[end].tolist())
+                    kept.append((b"\n" if keep_spacing else b" ").join([text[a:b] for a, b in spans]))
                 columns = [*(c.slice(row, len(kept)) for c in map(batch.column, columns_kept)), pa.array(kept, pa.binary()).cast(pa.string())]
                 columns += [pa.array(total.astype(np.int64)), pa.array(removed, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
@@ -226,6 +237,19 @@ def _remove(text_name: str, columns_kept: list[str]):
     return remove
 
 
+def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without the passages that :func:`remove_repeated_passages` finds.
+
+    Their columns stay as they are, whatever their names; white space outside the
+    passages stays too, and each passage leaves a line break.  Documents of nothing
+    but such passages go; NULL, empty and unaffected texts stay.
+    """
+    columns, place = docs.columns, docs.columns.index(text_col)
+    result = _judged(docs, id_col, text_col, True).filter("n_removed = 0 OR n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(f"c{place}"))
+    return result.withColumn(f"c{place}", text).drop("kept_text", "n_words", "n_removed").toDF(*columns)
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word that lies in a 35-word passage found more than once.
 
@@ -234,6 +258,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``n_removed`` to the documents.  NULL and short texts lose nothing; repeated
     rows are copies of each other.
     """
+    return _judged(docs, id_col, text_col, False).toDF(*docs.columns, "kept_text", "n_words", "n_removed")
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, keep_spacing: bool) -> DataFrame:
+    """The documents under the column names c0, c1, ..., with ``kept_text``, ``n_words`` and ``n_removed``."""
     columns = docs.columns
     renamed = [f"c{i}" for i in range(len(columns))]
     inner = [F.col(f"`{c}`").alias(new) for c, new in zip(columns, renamed)]
@@ -279,5 +308,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     in_trees = found.groupBy(*names).agg(F.collect_list("run").alias("by_tree"))
     result = marked.join(in_trees, names, "left")
     fields = ", ".join(f"{new} {docs.schema[c].dataType.simpleString()}" for c, new in zip(columns, renamed))
-    result = result.mapInArrow(_remove(text_name, renamed), f"{fields}, kept_text string, n_words bigint, n_removed bigint")
-    return result.toDF(*columns, "kept_text", "n_words", "n_removed")
+    result = result.mapInArrow(
+        _remove(text_name, renamed, keep_spacing), f"{fields}, kept_text string, n_words bigint, n_removed bigint"
+    )
+    return result.toDF(*renamed, "kept_text", "n_words", "n_removed")

@@ -155,7 +155,10 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, bias: float, id_col: st
 
 
 def remove_toxic(docs: DataFrame, weights: np.ndarray, bias: float, threshold: float, text_col: str = "text") -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns, whatever their names.
+
+    NULL and empty texts score like a text without any telling word.
+    """
     model, place = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -175,6 +175,21 @@ def test_licenses(docs, nothing):
     assert license_scan.scan_licenses(docs).count() == len(ROWS) and license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_count_each_word_once(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    texts = {
+        "CC BY, CC BY, CC BY, CC BY, CC BY, CC BY": "cc-by",
+        "under the under the under the under the": "",
+        "released today under the MIT license": "mit",
+        f"{mit} of this. {mit}": "mit",
+        mit.replace("granted", "given"): "mit",
+        "Licensed under CC-BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Permission is hereby denied to any person": "",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == dict(enumerate(texts.values()))
+
+
 def test_quality_counts(docs, nothing):
     expected = []
     for doc_id, text in ROWS:
