@@ -24,13 +24,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that repeat; others keep their text as it is."""
-    result = substring_dedup.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    result = result.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    )
-    return result.select(docs.columns)
+    """The documents without the passages that repeat; those of nothing else go."""
+    cut = substring_dedup.cut_repeated_passages(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.withColumn("n_chars", F.coalesce(length, F.col("n_chars")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's pieces in the training sequences."""
-    return queries.pack_for_training(docs)
+    """Each document's pieces with their token ids and their places in the training sequences."""
+    return queries.pack_for_training(docs, with_ids=True)
 
 
 STAGES = [
