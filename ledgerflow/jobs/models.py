@@ -10,7 +10,7 @@ from ledgerflow.functions.text import standardize_name, trim_spaces
 from ledgerflow.operators.columns import drop_null_keys, select_rename
 from ledgerflow.operators.latest import latest_per_key, newest_first
 from ledgerflow.operators.numbering import number_rows
-from ledgerflow.plans import gold, silver
+from ledgerflow.plans import gold, products, silver
 from ledgerflow.sources.files import TableFolder
 
 
@@ -175,5 +175,12 @@ def dim_item(spark: SparkSession, folder: str) -> DataFrame:
     return SalesStar.from_folder(spark, folder).dim_item()
 
 
+def item_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Products behind the item codes of the stored and the newly changed lines."""
+    tables = TableFolder(spark, folder)
+    lines = tables.read("bronze_invoice_line").unionByName(tables.read("line_changes"))
+    return products.item_master(silver.stg_invoice2(lines))
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return SalesStar.from_folder(spark, folder).fact_sales()

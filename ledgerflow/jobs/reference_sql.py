@@ -599,3 +599,62 @@ SELECT table_name, id, last_updated, ord < coalesce((SELECT ord FROM failed), 9)
        (SELECT max(last_watermark_value) FROM load_cursor c WHERE upper(c.table_name) = late.table_name) AS saved_cursor
 FROM late WHERE ord <= coalesce((SELECT ord FROM failed), 9)"""
 )
+
+ITEM_MASTER_SQL = (
+    "WITH RECURSIVE "
+    + STG_INVOICE2_CTE.replace("bronze_invoice_line", "(SELECT * FROM bronze_invoice_line UNION ALL BY NAME SELECT * FROM line_changes)")
+    + """,
+coded AS (SELECT DISTINCT item_code, barcode_no FROM stg_invoice2 WHERE item_code IS NOT NULL AND barcode_no <> ''),
+reach AS (SELECT DISTINCT item_code, item_code AS other FROM stg_invoice2 WHERE item_code IS NOT NULL
+          UNION SELECT r.item_code, b.item_code FROM reach r JOIN coded a ON a.item_code = r.other JOIN coded b ON b.barcode_no = a.barcode_no),
+product AS (SELECT item_code, min(other) AS product_code FROM reach GROUP BY item_code)
+SELECT p.item_code, p.product_code,
+       (SELECT count(*) FROM product q WHERE q.product_code = p.product_code) AS codes,
+       (SELECT count(DISTINCT barcode_no) FROM coded JOIN product q USING (item_code) WHERE q.product_code = p.product_code) AS barcodes,
+       (SELECT max(item_name) FROM stg_invoice2 s JOIN product q USING (item_code) WHERE q.product_code = p.product_code) AS item_name
+FROM product p"""
+)
+
+
+def _trusted_failures(model: str, row_id: str, not_null: list[str], unique: list[str], more: str = "") -> str:
+    """A model's failed checks row by row, and the ids of the rows without any."""
+    parts = [f"SELECT {row_id} AS row_id, '{c}' AS column_name, 'not_null' AS check_name FROM {model} WHERE {c} IS NULL" for c in not_null]
+    parts += [
+        f"SELECT {row_id}, '{c}', 'unique' FROM {model} WHERE {c} IN (SELECT {c} FROM {model} GROUP BY {c} HAVING count(*) > 1)" for c in unique
+    ]
+    return f"bad_{model} AS (" + " UNION ALL ".join(parts) + more + ")"
+
+
+TRUSTED_GOLD_SQL = (
+    MODELS
+    + ", "
+    + _trusted_failures("dim_customer", "customer_id", ["customer_id", "customer_code", "customer_name"], ["customer_id"])
+    + ", "
+    + _trusted_failures("dim_item", "item_key", ["item_key", "item_code", "item_name"], ["item_key", "item_code"])
+    + ", "
+    + _trusted_failures(
+        "fact_sales",
+        "invoice_line_id",
+        ["invoice_line_id", "invoice_no", "amount"],
+        ["invoice_line_id"],
+        """
+UNION ALL SELECT invoice_line_id, 'customer_id', 'relationships' FROM fact_sales WHERE customer_id IN (SELECT row_id FROM bad_dim_customer)
+UNION ALL SELECT invoice_line_id, 'item_key', 'relationships' FROM fact_sales WHERE item_key IN (SELECT row_id FROM bad_dim_item)""",
+    )
+    + "".join(
+        f"{' UNION ALL' if i else ''} SELECT '{m}' AS model, row_id, column_name, check_name FROM bad_{m}"
+        for i, m in enumerate(("dim_customer", "dim_item", "fact_sales"))
+    )
+)
+
+_NEWEST = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated DESC NULLS LAST) = 1"
+STREAMING_SALES_FACT_SQL = (
+    "WITH "
+    + ", ".join(
+        f"streamed_{name} AS (SELECT * FROM {table} WHERE id IS NOT NULL {_NEWEST})"
+        for name, table in (("customer", "customer_master"), ("invoice_header", "invoice_header"), ("invoice_line", "line_changes"))
+    )
+    + ","
+    + MODELS.removeprefix("WITH ").replace("bronze_", "streamed_")
+    + f"SELECT invoice_line_id, {_FEED} FROM fact_sales"
+)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.bronze import BronzeLoader, LoadFailed
 from ledgerflow.jobs.warehouse_setup import control_of, open_snapshot, sources_of
@@ -11,6 +14,7 @@ from ledgerflow.plans import gold
 from ledgerflow.plans.checks import full_report
 from ledgerflow import refresh
 from ledgerflow.sales import SALES_LOADS
+from ledgerflow.trusted import publish_trusted_gold
 
 COUNTS_SCHEMA = "model string, rows bigint"
 REPORT_SCHEMA = "model string, column_name string, check_name string, failures bigint, status string"
@@ -30,6 +34,17 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 
+def trusted_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish only gold rows that pass all checks; one row per quarantined row and failed check."""
+    wh = open_snapshot(spark, folder, with_control=False)
+    refresh.publish_silver(wh)
+    failed = [
+        rows.select(F.lit(model).alias("model"), F.col(rows.columns[0]).alias("row_id"), F.inline("failed_checks"))
+        for model, rows in publish_trusted_gold(wh).items()
+    ]
+    return reduce(DataFrame.unionAll, failed)
+
+
 def publish_line_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean invoice lines as silver.stg_invoice2 and read them back through the view."""
     wh = open_snapshot(spark, folder, with_control=False)

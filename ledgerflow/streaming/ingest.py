@@ -34,7 +34,7 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, batch_bytes:
     return stream.parquet(path)
 
 
-def _newest_per_key(df: DataFrame, key: str, cursor: str) -> DataFrame:
+def newest_per_key(df: DataFrame, key: str, cursor: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col(cursor).desc_nulls_last())
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
@@ -45,7 +45,7 @@ def upsert_newest(warehouse: Warehouse, layer: str, table: str, key: str, cursor
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col(key).isNotNull())
         if warehouse.supports_merge(layer, table):
-            newest = _newest_per_key(rows, key, cursor).alias("__batch")
+            newest = newest_per_key(rows, key, cursor).alias("__batch")
             target = warehouse.qualified(layer, table)
             newer = F.expr(
                 f"__batch.`{cursor}` > {target}.`{cursor}` OR ({target}.`{cursor}` IS NULL AND __batch.`{cursor}` IS NOT NULL)"
@@ -54,19 +54,19 @@ def upsert_newest(warehouse: Warehouse, layer: str, table: str, key: str, cursor
             newest.mergeInto(f"{warehouse.schema(layer)}.{table.lower()}", condition).whenMatched(newer).updateAll().whenNotMatched().insertAll().merge()
             return
         if not warehouse.exists(layer, table):
-            warehouse.replace(layer, table, _newest_per_key(rows, key, cursor))
+            warehouse.replace(layer, table, newest_per_key(rows, key, cursor))
             return
         # Only the keys this micro-batch carries are compared with the table;
         # the rest of the table is carried over without a shuffle.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             current = warehouse.read(layer, table)
-            newest = _newest_per_key(rows.select(*current.columns), key, cursor)
+            newest = newest_per_key(rows.select(*current.columns), key, cursor)
             keys = newest.select(key)
             count = keys.count()
             keys = F.broadcast(keys) if fits_broadcast(keys, count) else keys
             touched = current.join(keys, key, "left_semi")
-            winners = _newest_per_key(touched.unionByName(newest), key, cursor)
+            winners = newest_per_key(touched.unionByName(newest), key, cursor)
             kept = current.join(keys, key, "left_anti")
             warehouse.replace(layer, table, kept.unionByName(winners))
         finally:

@@ -71,6 +71,9 @@ CASES = [
     (reports.customer_revenue_rank, R.CUSTOMER_REVENUE_RANK_SQL),
     (reports.item_sales_rank, R.ITEM_SALES_RANK_SQL),
     (reports.invoice_totals, R.INVOICE_TOTALS_SQL),
+    (models.item_master, R.ITEM_MASTER_SQL),
+    (refresh.trusted_gold_refresh, R.TRUSTED_GOLD_SQL),
+    (streams.streaming_sales_fact, R.STREAMING_SALES_FACT_SQL),
     (changes.fact_change_feed, R.FACT_CHANGE_FEED_SQL),
     (changes.item_key_drift, R.ITEM_KEY_DRIFT_SQL),
     (repairs.reconcile_with_source, R.RECONCILE_WITH_SOURCE_SQL),
