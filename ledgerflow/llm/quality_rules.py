@@ -24,7 +24,7 @@ COMMON_WORDS = [
     "der", "die", "und", "das", "von", "ein", "ist", "eine",
     "le", "la", "les", "de", "et", "un", "une", "est",
     "el", "que", "y", "los", "en", "las", "por", "con",
-]
+]
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
