@@ -97,7 +97,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str):
     """Learn from all labels but those of the held-out quarter."""
     learned = _fold(4) != 2
-    return toxicity.learn_toxicity(_table(spark, folder, "labels").filter(learned), docs.filter(learned))
+    return toxicity.learn_toxicity(_table(spark, folder, "labels").filter(learned), docs.filter(learned), threshold=TOXIC_SCORE)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ Only some toxic texts are known, and the rest of the corpus holds more.  The
 risk of taking unlabelled texts as clean is corrected by the share of toxic ones
 among them, and kept from falling below zero, where it would reward overfitting
 (non-negative positive-unlabelled learning).
+
+Evidence is a word in a text, or a stem that begins many of its words: languages
+that inflect and compound hide one insult in many words.
 """
 
 from __future__ import annotations
@@ -21,33 +24,53 @@ BUCKET_BITS = 20
 #: Texts to learn from.
 TOXIC_ROWS = 6_000
 UNLABELLED_ROWS = 14_000
+#: The first bytes of a word, and the share of a text's words that must begin with them.
+STEM_BYTES = 6
+STEM_SHARE = 0.01
 #: A word is evidence if it is in at least so many known toxic texts, and its
-#: share there is at least so many times its share among all texts, and so many
-#: standard deviations above it.
+#: share there is at least so many times its share among all texts, and some
+#: standard deviations above it.  How many is chosen by cross-validation.
 MIN_TEXTS = 3
 MIN_LIFT = 2.5
-MIN_DEVIATIONS = 5.0
+DEVIATIONS = (5.0, 3.0, 8.0)
+FOLDS = 3
 STEPS = 400
 RATE = 0.1
 SHRINK = 1e-5
 
+#: Keeps the buckets of stems apart from those of equal words.
+STEM_SALT = 0x55555
+
 _LOWER = lower_case_table()
 _WORD_BYTES = letter_digit_table()
 
 
-def word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed lower-cased words of a chunk of texts, and each text's first one."""
+def find_evidence(data: np.ndarray, offsets: np.ndarray, telling: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text and bucket of each text's distinct words and frequent stems, in text order.
+
+    With ``telling``, only buckets for which it is not zero.
+    """
     data = _LOWER[data]
     starts, ends, first = find_words(data, offsets, _WORD_BYTES)
-    return (hash_spans(data, starts, ends) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), first
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sizes = np.diff(first)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    found = []
+    for stops, salt, share in ((ends, 0, 0.0), (np.minimum(ends, starts + STEM_BYTES), STEM_SALT, STEM_SHARE)):
+        buckets = (hash_spans(data, starts, stops) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) ^ salt
+        pairs = text << BUCKET_BITS | buckets
+        pairs, counts = np.unique(pairs if telling is None else pairs[telling[buckets] != 0], return_counts=True)
+        found.append(pairs[counts >= share * sizes[pairs >> BUCKET_BITS]])
+    pairs = np.unique(np.concatenate(found))
+    return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+
+
+def _evidence_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = []
         for _, offsets, data in text_chunks(batch.column(1)):
-            buckets, first = word_buckets(data, offsets)
-            words += [np.unique(buckets[a:b]).astype("<i4").tobytes() for a, b in zip(first[:-1], first[1:])]
+            text, buckets = find_evidence(data, offsets)
+            ends = np.searchsorted(text, np.arange(len(offsets)))
+            words += [buckets[a:b].astype("<i4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["toxic", "words"])
 
 
@@ -59,14 +82,43 @@ def _some(rows: DataFrame, limit: int, *by: str) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64(*by, F.lit(2)), F.lit(1 << 30)) < int(limit / count * (1 << 30)))
 
 
-def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """Buckets of telling words, their weights and the bias."""
+def fit_weights(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, threshold: float = 0.5
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Buckets of telling words, their weights and the bias.
+
+    How far a word must stand out is what does best on texts left out of the
+    fit.  Clean texts are not known, so the measure is the squared share of toxic
+    texts found, over the share of all texts that reach ``threshold``.
+    """
+    # Copies of a text share a fold, so none is judged by a fit that has seen it.
+    folds = [np.array([int(text.sum()) % FOLDS for text in texts]) for texts in (toxic, unlabelled)]
+
+    def value(min_deviations: float) -> float:
+        reached = [[], []]
+        for fold in range(FOLDS):
+            seen = [[t for t, f in zip(texts, of) if f != fold] for texts, of in zip((toxic, unlabelled), folds)]
+            telling, values, bias = _fit(*seen, prior, min_deviations)
+            weights = np.zeros(1 << BUCKET_BITS)
+            weights[telling] = values
+            least = np.log(threshold / (1 - threshold)) - bias
+            for hits, texts, of in zip(reached, (toxic, unlabelled), folds):
+                hits += [weights[t].sum() >= least for t, f in zip(texts, of) if f == fold]
+        found, flagged = (sum(hits) / max(1, len(hits)) for hits in reached)
+        return found**2 / max(flagged, 1 / max(1, len(unlabelled)))
+
+    return _fit(toxic, unlabelled, prior, max(DEVIATIONS, key=value))
+
+
+def _fit(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_deviations: float
+) -> tuple[np.ndarray, np.ndarray, float]:
     in_toxic = np.bincount(np.concatenate([np.zeros(0, np.int64), *toxic]), minlength=1 << BUCKET_BITS)
     in_all = np.bincount(np.concatenate([np.zeros(0, np.int64), *unlabelled]), minlength=1 << BUCKET_BITS)
     usual = (in_all + 1) / (len(unlabelled) + 2)
     expected = len(toxic) * usual
     deviations = (in_toxic - expected) / np.sqrt(np.maximum(expected * (1 - usual), 1e-9))
-    telling = (in_toxic >= MIN_TEXTS) & (in_toxic >= MIN_LIFT * expected) & (deviations >= MIN_DEVIATIONS)
+    telling = (in_toxic >= MIN_TEXTS) & (in_toxic >= MIN_LIFT * expected) & (deviations >= min_deviations)
     telling = np.flatnonzero(telling)
     place = np.full(1 << BUCKET_BITS, -1)
     place[telling] = np.arange(len(telling))
@@ -101,14 +153,20 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
 
 
 def learn_toxicity(
-    labels: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic"
+    labels: DataFrame,
+    corpus: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    toxic_col: str = "toxic",
+    threshold: float = 0.5,
 ) -> tuple[np.ndarray, float]:
     """A weight for each word bucket, and the bias.
 
     ``labels`` names the known toxic documents and gives the share of toxic ones;
     ``corpus`` holds their texts and others, whose labels are not looked at.  At
-    most about ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` are used.  Without toxic examples
-    every text scores low.
+    most about ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` are used.  ``threshold`` is the
+    score from which texts will be taken as toxic.  Without toxic examples every
+    text scores low.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
     texts = corpus.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -121,23 +179,19 @@ def learn_toxicity(
     for toxic, rows, limit in ((1, known, TOXIC_ROWS), (0, texts, UNLABELLED_ROWS)):
         # With the id in the hash, copies of a text are chosen one by one, not all or none.
         rows = _some(rows, limit, "id", "text").select(F.lit(toxic).alias("toxic"), "text")
-        rows = rows.mapInArrow(_distinct_words, "toxic int, words binary")
+        rows = rows.mapInArrow(_evidence_of_texts, "toxic int, words binary")
         samples.append([np.frombuffer(row["words"], dtype="<i4").astype(np.int64) for row in rows.collect()])
     weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-    telling, values, bias = fit_weights(*samples, prior)
+    telling, values, bias = fit_weights(*samples, prior, threshold)
     weights[telling] = values
     return weights, bias
 
 
 def _score_texts(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
-    """Probability for each text; each distinct telling word counts once."""
+    """Probability for each text; each distinct piece of evidence counts once."""
     scores = np.full(len(column), bias)
     for row, offsets, data in text_chunks(column):
-        buckets, first = word_buckets(data, offsets)
-        places = np.flatnonzero(weights[buckets])
-        text = np.searchsorted(first, places, side="right") - 1
-        pairs = np.unique(text << BUCKET_BITS | buckets[places])
-        text, bucket = pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+        text, bucket = find_evidence(data, offsets, weights)
         scores[row : row + len(offsets) - 1] += np.bincount(text, weights[bucket], len(offsets) - 1)
     return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 

@@ -292,7 +292,7 @@ def test_toxicity_learns_from_copies_in_proportion(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "UNLABELLED_ROWS", 300)
     samples = []
 
-    def keep(toxic, unlabelled, prior):
+    def keep(toxic, unlabelled, prior, threshold):
         samples.extend(text.tobytes() for text in unlabelled)
         return np.zeros(0, np.int64), np.zeros(0), 0.0
 
@@ -302,3 +302,22 @@ def test_toxicity_learns_from_copies_in_proportion(spark, monkeypatch):
     toxicity.learn_toxicity(frame, frame)
     copies = Counter(samples).most_common(1)[0][1]
     assert 240 <= len(samples) <= 360 and 70 <= copies <= 130, (len(samples), copies)
+
+
+def test_toxicity_finds_stems_behind_many_endings(spark):
+    draw = random.Random(8)
+
+    def ending():
+        return "".join(draw.choices("abcdefgh", k=5))
+
+    rows = []
+    for i in range(1500):
+        words = [f"w{draw.randint(0, 400)}" for _ in range(150)]
+        toxic = int(i % 8 == 0)
+        # "grimbl" is an insult made up for the test; clean texts hold it in passing.
+        words += ["grimbl" + ending() for _ in range(5 if toxic else draw.random() < 0.1)]
+        rows.append((i, " ".join(words), toxic))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    known = frame.filter("doc_id < 1000")
+    found = toxicity.score_toxicity(frame.filter("doc_id >= 1000"), *toxicity.learn_toxicity(known, known)).join(frame, "doc_id")
+    assert found.filter("(score >= 0.3) = (toxic = 1)").count() >= 490
