@@ -3,7 +3,8 @@
 Two histograms describe a text: its kinds of characters and its most common
 words.  Each is compared with the mean histogram of all documents of the same
 language by the Jensen-Shannon distance.  Short texts have no steady histogram
-and are judged by the plain counts alone.
+and are judged by the plain counts alone.  The common words of a language are
+learned from all of its documents.
 
 Most words of any text are not common ones.  They count little in the histogram
 of words, or all texts would look alike; they count at all so that a text with
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.storage import written
 from ledgerflow.operators.joins import lookup
 
-# Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = [
-    "the", "of", "and", "to", "in", "is", "that", "for",
-    "der", "die", "und", "das", "von", "ein", "ist", "eine",
-    "le", "la", "les", "de", "et", "un", "une", "est",
-    "el", "que", "y", "los", "en", "las", "por", "con",
-]
+#: A word is common if it is among the most frequent words of a language and makes
+#: up at least this share of them.  Longer words than ``MAX_COMMON_CHARS`` are never
+#: common, which bounds what is broadcast.
+MOST_COMMON = 32
+MIN_COMMON_SHARE = 0.005
+MAX_COMMON_CHARS = 32
+#: Words counted at a time for each language; shares are wrong by at most 4 in so many.
+TRACKED_WORDS = 10_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -55,13 +57,37 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """Counts and histograms of each text, in one pass."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def find_common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The common words of each language, lower-cased: ``usual_lang`` and ``usual_words``, in alphabetical order.
+
+    Documents without a language count as one language, named by an empty text.
+    """
+    words = F.split(F.lower(F.col(text_col)), WHITE_SPACE)
+    short = F.filter(words, lambda word: F.length(word).between(1, MAX_COMMON_CHARS))
+    rows = docs.select(F.coalesce(F.col(lang_col), F.lit("")).alias("usual_lang"), F.explode(short).alias("word"))
+    most = F.expr(f"approx_top_k(word, {MOST_COMMON}, {TRACKED_WORDS})")
+    counted = rows.groupBy("usual_lang").agg(most.alias("most"), F.count("word").alias("n"))
+    common = F.filter("most", lambda word: word["count"] >= MIN_COMMON_SHARE * F.col("n"))
+    return counted.select("usual_lang", F.sort_array(F.transform(common, lambda word: word["item"])).alias("usual_words"))
+
+
+def measure_texts(docs: DataFrame, common_words: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """Counts and histograms of each text, in one pass.
+
+    ``common_words`` is what ``find_common_words`` returns.
+    """
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
-        text.alias("text"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    )
+    rows = _of_language(rows, common_words)
+    text = F.col("text")
+    rows = rows.select(
+        "doc_id",
+        "lang",
+        "text",
+        F.coalesce("usual_words", F.array().cast("array<string>")).alias("usual_words"),
         F.array_remove(F.split(text, WHITE_SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
@@ -105,19 +131,17 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
         F.regexp_count("text", F.lit("[A-Z]")).alias("upper"),
         F.regexp_count("text", F.lit("[0-9]")).alias("digits"),
         F.regexp_count("text", F.lit(r"[!?.,;:()\[\]/\\=+_~^@-]")).alias("marks"),
-        F.transform(
-            F.filter("words", lambda w: F.lower(w).isin(COMMON_WORDS)), lambda w: F.array_position(F.array(*map(F.lit, COMMON_WORDS)), F.lower(w))
-        ).alias("common"),
+        "usual_words",
+        F.array_remove(F.transform("words", lambda w: F.array_position("usual_words", F.lower(w))), 0).alias("common"),
     )
     letters = F.col("word_chars") - F.col("upper") - F.col("digits") - F.col("marks") - F.col("n_symbols")
     characters = [F.greatest(letters, F.lit(0)), F.col("upper"), F.col("digits"), F.col("marks"), F.col("n_symbols")]
-    known = range(1, len(COMMON_WORDS) + 1)
 
     def histogram(places):
-        found = [F.size(places) - F.size(F.array_remove(places, F.lit(place).cast("bigint"))) for place in known]
-        weights = [*[OTHER_WORDS * c for c in found], F.col("n_words") - F.size(places)]
-        total = F.col("n_words") + (OTHER_WORDS - 1) * F.size(places)
-        return F.array(*[w / F.greatest(total, F.lit(1)) for w in weights])
+        total = F.greatest(F.col("n_words") + (OTHER_WORDS - 1) * F.size(places), F.lit(1))
+        others = F.array((F.col("n_words") - F.size(places)) / total)
+        found = F.transform("usual_words", lambda _, i: F.size(places) - F.size(F.array_remove(places, i.cast("bigint") + 1)))
+        return F.concat(others, F.transform(found, lambda count: OTHER_WORDS * count / total))
 
     counts = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select(
@@ -128,22 +152,32 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
     )
 
 
+def _of_language(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join what is known of each language, one row for each, to the rows in it."""
+    languages = facts.count()
+    known = languages if languages <= NAMED_LANGUAGES else None
+    return lookup(rows, facts, "lang", "usual_lang", dim_rows=known, hot_rows=HOT_ROWS)
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts and a verdict for each document.
 
     Returns the counts of ``measure_texts``, ``base_failed`` (too short, or over
     half of it repeated), the two distances and ``kept``.  NULL texts have no
-    words and fail.  Documents without a language share one reference.
+    words and fail.  Documents without a language share one reference.  A language
+    without common words, such as one written without spaces, is judged by its
+    characters.
     """
-    rows = written(measure_texts(docs, id_col, text_col, lang_col), "quality")
+    common_words = written(find_common_words(docs, text_col, lang_col), "words")
+    rows = written(measure_texts(docs, common_words, id_col, text_col, lang_col), "quality")
     long_enough = rows.filter(F.col("n_words") >= MIN_WORDS)
     means = []
-    for column, size in (("characters", 5), ("common_words", len(COMMON_WORDS) + 1)):
-        means.append(F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)]).alias(f"usual_{column}"))
+    for column, size in (("characters", 5), ("common_words", MOST_COMMON + 1)):
+        # Languages with fewer common words have no mean in the last places.
+        mean = F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)])
+        means.append(F.filter(mean, lambda share: share.isNotNull()).alias(f"usual_{column}"))
     usual = written(long_enough.groupBy(F.col("lang").alias("usual_lang")).agg(*means), "languages")
-    languages = usual.count()
-    known = languages if languages <= NAMED_LANGUAGES else None
-    compared = lookup(rows, usual, "lang", "usual_lang", dim_rows=known, hot_rows=HOT_ROWS)
+    compared = _of_language(rows, usual)
     distances = {
         f"{name}_distance": F.coalesce(jensen_shannon(F.col(name), F.col(f"usual_{name}")), F.lit(0.0))
         for name in ("characters", "common_words")

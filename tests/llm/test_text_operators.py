@@ -204,10 +204,15 @@ def test_quality_counts(docs, nothing):
     assert result.filter("kept AND base_failed").count() == 0 and quality_rules.judge_quality(nothing).count() == 0
 
 
-def _texts_by_language(spark):
+ENGLISH, GERMAN = "the of and to in is that for", "der die und das von ein ist eine"
+# Two languages made up for the test.
+MADE_UP = "ku bela om sirt nal evu tak io", "prin zo hev mal ist quo ard we"
+
+
+def _texts_by_language(spark, first=ENGLISH, second=GERMAN):
     """Prose made up for the test; ids from 900 are not what their label says."""
     draw = random.Random(6)
-    common = {"en": "the of and to in is that for", "de": "der die und das von ein ist eine", "none": "lor mip"}
+    common = {"en": first, "de": second, "none": "lor mip"}
 
     def prose(lang):
         rare = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(160)]
@@ -218,8 +223,9 @@ def _texts_by_language(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
 
 
-def test_quality_rejects_other_languages_and_texts_without_common_words(spark):
-    result = quality_rules.judge_quality(_texts_by_language(spark))
+@pytest.mark.parametrize("words", [(ENGLISH, GERMAN), MADE_UP])
+def test_quality_rejects_other_languages_and_texts_without_common_words(spark, words):
+    result = quality_rules.judge_quality(_texts_by_language(spark, *words))
     assert {r["doc_id"] for r in result.filter("NOT kept").collect()} == {900, 901, 902, 903}
 
 
@@ -232,6 +238,13 @@ def test_quality_compares_every_language(spark, monkeypatch, hot_rows):
     assert {r["doc_id"] for r in result.filter("NOT kept").collect()} == {900, 901, 902, 903}
 
 
+def test_common_words_are_those_that_a_language_uses_most(spark):
+    odd = spark.createDataFrame([(1, None, "empty"), (2, "A a b " + "x" * 40, None)], "doc_id bigint, text string, lang string")
+    docs = _texts_by_language(spark).filter("doc_id < 900").unionByName(odd)
+    found = {r["usual_lang"]: r["usual_words"] for r in quality_rules.find_common_words(docs).collect()}
+    assert found == {"en": sorted(ENGLISH.split()), "de": sorted(GERMAN.split()), "": ["a", "b"]}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/a://b?c", "x://com", "x://evilexample.com/en/", "a://net/fr/", "a://b.net/esx", "a://b.net?/es/", "a://b.example.com/en/q#z"]
     pages = spark.createDataFrame(list(enumerate([*urls, urls[3]])), "page_id bigint, url string")
