@@ -23,6 +23,8 @@ from ledgerflow.llm.token_ids import ID_TYPE, text_encoder
 MAGIC = b"WVM1"
 BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 21
+#: Occurrences of a token that a task returns at a time.
+FOUND_ROWS = 10_000
 
 SHARD_SCHEMA = (
     "part int, shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, tokens binary"
@@ -206,15 +208,20 @@ def write_token_store(
     ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of a token store: ``doc_id``, ``start`` (ids of all documents
-    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of a token store, with ``start`` counted from the store's first id."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     # One row per written partition, so the running total stays small.
     totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = totals.select(
         "part", F.expr("coalesce(sum(n) OVER (ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)").alias("base")
     )
+    return shards.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
+
+
+def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+    """Each document of a token store: ``doc_id``, ``start`` (ids of all documents
+    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +238,64 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    placed = shards.join(F.broadcast(before), "part")
-    return placed.select((F.col("start") + F.col("base")).alias("start"), "doc_ids", "lengths", "tokens").mapInArrow(
+    return _placed_shards(spark, path).select("start", "doc_ids", "lengths", "tokens").mapInArrow(
         decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
+
+
+def tokens_at(spark: SparkSession, path: str, places: DataFrame, place_col: str = "place") -> DataFrame:
+    """``place`` and ``token`` for each distinct place, counted over the whole store from 0.
+
+    Shards are looked into without unpacking them.  NULL places and those outside
+    the store give no row.
+    """
+    shards = _placed_shards(spark, path)
+    stop = F.col("start") + F.col("n_tokens") - 1
+    # A shard lies in every range of ``SHARD_TOKENS`` places that it reaches into.
+    ranges = shards.filter("n_tokens > 0").select(
+        "part", "shard", "start", stop.alias("stop"), F.explode(F.sequence(F.floor(F.col("start") / SHARD_TOKENS), F.floor(stop / SHARD_TOKENS))).alias("range")
+    )
+    wanted = places.select(F.col(place_col).cast("bigint").alias("place")).distinct()
+    wanted = wanted.withColumn("range", F.floor(F.col("place") / SHARD_TOKENS)).join(ranges, "range").filter("place BETWEEN start AND stop")
+    # Distinct places of a shard are never more than its ids.
+    wanted = wanted.groupBy("part", "shard").agg(F.collect_list(F.col("place") - F.col("start")).alias("within"))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, within, tokens in zip(*(batch.column(i) for i in range(3))):
+                matrix, within = WaveletMatrix.from_bytes(tokens.as_py()), within.as_py()
+                found = [pa.array([start.as_py() + place for place in within], pa.int64()), pa.array(map(matrix.access, within), pa.int64())]
+                yield pa.RecordBatch.from_arrays(found, names=["place", "token"])
+
+    return shards.join(wanted, ["part", "shard"]).select("start", "within", "tokens").mapInArrow(look_up, "place bigint, token bigint")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """``token`` and ``n``, how often it occurs in the store, for each distinct id given."""
+    wanted = sorted(set(tokens))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column(0):
+                matrix = WaveletMatrix.from_bytes(shard.as_py())
+                counts = [pa.array(wanted, pa.int64()), pa.array(map(matrix.count, wanted), pa.int64())]
+                yield pa.RecordBatch.from_arrays(counts, names=["token", "n"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("tokens")
+    none = spark.createDataFrame([(token, 0) for token in wanted], "token bigint, n bigint")
+    return shards.mapInArrow(count, "token bigint, n bigint").unionByName(none).groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """``place`` of every occurrence of an id, counted over the whole store from 0."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, shard in zip(batch.column(0), batch.column(1)):
+                matrix, start = WaveletMatrix.from_bytes(shard.as_py()), start.as_py()
+                count = matrix.count(token)
+                for first in range(0, count, FOUND_ROWS):
+                    places = [start + matrix.find(token, i) for i in range(first, min(count, first + FOUND_ROWS))]
+                    yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64())], names=["place"])
+
+    return _placed_shards(spark, path).select("start", "tokens").mapInArrow(find, "place bigint")

@@ -123,6 +123,28 @@ def test_wavelet_matrix():
             assert matrix.count(token) == len(places) and [matrix.find(token, k) for k in range(len(places))] == places
 
 
+def test_lookups_in_a_written_token_store(spark, docs, nothing, tmp_path, monkeypatch):
+    monkeypatch.setattr(wavelet_store, "SHARD_TOKENS", 700)  # places meet shards in several ranges
+    tokenizer, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "store")
+    wavelet_store.write_token_store(docs, path, tokenizer, end_id=1, shard_tokens=500)
+    assert spark.read.parquet(path).count() > 3
+    ids = np.frombuffer(b"".join(r["ids"] for r in wavelet_store.read_token_store(spark, path).orderBy("start").collect()), "<u4").tolist()
+    wanted = [*range(0, len(ids), 37), len(ids) - 1, len(ids), -1, 0, None]
+    found = wavelet_store.tokens_at(spark, path, spark.createDataFrame([(i,) for i in wanted], "place bigint")).collect()
+    assert sorted(map(tuple, found)) == [(i, ids[i]) for i in sorted({i for i in wanted if i is not None and 0 <= i < len(ids)})]
+    often = Counter(ids).most_common(1)[0][0]
+    counts = {r["token"]: r["n"] for r in wavelet_store.count_tokens(spark, path, [1, often, ids[5], 48_999, 1]).collect()}
+    assert counts == {token: ids.count(token) for token in (1, often, ids[5], 48_999)}
+    for token in (1, often, 48_999):
+        places = sorted(r["place"] for r in wavelet_store.find_token(spark, path, token).collect())
+        assert places == [i for i, other in enumerate(ids) if other == token]
+
+    empty = str(tmp_path / "empty")
+    wavelet_store.write_token_store(nothing, empty, tokenizer, end_id=1)
+    assert wavelet_store.find_token(spark, empty, 1).count() == 0
+    assert [tuple(r) for r in wavelet_store.count_tokens(spark, empty, [1]).collect()] == [(1, 0)]
+
+
 def test_token_store_and_packing(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
