@@ -75,6 +75,35 @@ def test_replay_loads_late_rows_and_leaves_the_cursor(spark, loader):
     assert [r["status"] for r in loader.audit.table().orderBy("audit_id").collect()] == ["SUCCESS"] * 3 + ["FAILED"]
 
 
+# ---------------------------------------------------------------- loads in slices
+
+
+def test_backfill_rewrites_the_target_only_for_slices_that_change_its_rows(spark, loader, monkeypatch):
+    versions = []
+    replace = Warehouse.replace
+
+    def noted(self, layer, name, df):
+        written = replace(self, layer, name, df)
+        if name == "PEOPLE":
+            versions.append(written)
+        return written
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    loader.warehouse.create_empty("bronze", "PEOPLE", rows(spark, [], f"{COLUMNS}, note string").schema)
+    source = [(n, f"p{n}", day(n)) for n in range(1, 8)]
+    loader.backfill(SPEC, rows(spark, source), dt.timedelta(days=1))
+    assert people(loader) == [(n, f"p{n}") for n in range(1, 8)]
+    assert versions == [0, 2]  # the empty target, and the first slice of two days; the other five are appended
+    before = loader.warehouse.location("bronze", "PEOPLE")
+
+    source += [(8, "p8", day(8)), (9, "p9", day(9)), (3, "changed", day(10)), (10, "p10", day(11))]
+    loader.backfill(SPEC, rows(spark, source), dt.timedelta(days=1))
+    expected = [(n, "changed" if n == 3 else f"p{n}") for n in range(1, 11)]
+    assert people(loader) == expected
+    assert versions == [0, 2, 8, 9]  # a new run leaves the earlier version as it was
+    assert spark.read.parquet(before).count() == 7
+
+
 # ---------------------------------------------------------------- every attempt is audited
 
 
