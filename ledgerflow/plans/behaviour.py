items_bought_together: join and count pairs by item number

Symptom: counting item pairs shuffled more data than the invoices themselves hold.
Evidence: over 0.05 GB the query wrote 81 MB of shuffle; 45 MB were 2.34 million candidate pairs with two codes and two basket counts each, of which 41,356 are kept, and 15 MB were baskets with text codes.
Fix: items get numbers in code order; baskets are joined and pairs counted by number, and only the kept pairs look up their codes and basket counts.
Effect: at 1 GB of input CPU 340 -> 302 s, shuffle 0.80 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 1015 -> 848 s, shuffle 4.82 -> 3.13 GB, spill 0.26 -> 0.52 GB, read 0.50 -> 0.50 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 338 -> 329 s, shuffle 0.66 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -21,21 +21,27 @@ def items_bought_together(lines: DataFrame, min_baskets: int = 2) -> DataFrame:
     too few baskets leave before any pair is formed.  Pairs are formed by joining
     the baskets with themselves on the invoice number and are counted before
     they are shuffled, so an item in every basket is one row per partner and
-    task, never a task of its own.
+    task, never a task of its own.  Most pairs occur once, so they are joined and
+    counted as item numbers; only pairs in enough baskets get their codes back.
     """
     baskets = lines.where(F.col("item_code").isNotNull()).select("invoice_no", "item_code").distinct().checkpoint()
     rows, all_baskets = baskets.agg(F.count(F.lit(1)), F.count_distinct("invoice_no")).first()
     frequent = baskets.groupBy(F.col("item_code").alias("code")).agg(F.count(F.lit(1)).alias("baskets_of"))
-    frequent = frequent.where(F.col("baskets_of") >= min_baskets).checkpoint()
+    # Numbers follow the order of the codes; the checkpoint keeps them the same in every use.
+    frequent = frequent.where(F.col("baskets_of") >= min_baskets).sort("code").withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    items = frequent.count()
     # No code can be hot when all baskets together are smaller than the threshold.
     hot_rows = DEFAULT_HOT_ROWS if rows >= DEFAULT_HOT_ROWS else None
-    kept = lookup(baskets, frequent, "item_code", "code", "inner", frequent.count(), hot_rows=hot_rows)
-    a = kept.select("invoice_no", F.col("item_code").alias("item_a"), F.col("baskets_of").alias("baskets_a"))
-    b = kept.select("invoice_no", F.col("item_code").alias("item_b"), F.col("baskets_of").alias("baskets_b"))
-    pairs = a.join(b, "invoice_no").where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b")
-    pairs = pairs.agg(F.count(F.lit(1)).alias("baskets"), F.max("baskets_a").alias("baskets_a"), F.max("baskets_b").alias("baskets_b"))
+    kept = lookup(baskets, frequent.select("code", "item"), "item_code", "code", "inner", items, hot_rows=hot_rows)
+    a, b = (kept.select("invoice_no", F.col("item").alias(side)) for side in ("a", "b"))
+    pairs = a.join(b, "invoice_no").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+    pairs = pairs.where(F.col("baskets") >= min_baskets)
+    for side in ("a", "b"):
+        codes = frequent.select("item", F.col("code").alias(f"item_{side}"), F.col("baskets_of").alias(f"baskets_{side}"))
+        # Too large for a broadcast, both sides are fresh shuffles, so adaptive execution can split an item with many partners.
+        pairs = lookup(pairs, codes, side, "item", "inner", items, hot_rows=None).drop("item")
     lift = F.col("baskets") * F.lit(all_baskets).cast("double") / (F.col("baskets_a") * F.col("baskets_b"))
-    return pairs.where(F.col("baskets") >= min_baskets).withColumn("lift", lift)
+    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def customer_retention(lines: DataFrame) -> DataFrame:

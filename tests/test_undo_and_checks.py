@@ -1,6 +1,7 @@
 """Undone loads, the order of checks, and reports with known results, on small rows made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,16 @@ def test_item_in_every_basket(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_pairs_are_counted_by_number_and_ordered_by_code(spark):
+    codes = ["b", "B", "", "é", "10", "9", "😀", "\uffee"]
+    lines = [(number, code) for number in ("I1", "I2", None, None) for code in [*codes, None, "b"]] + [("I3", "b"), ("I3", "rare")]
+    found = behaviour.items_bought_together(spark.createDataFrame(lines, "invoice_no string, item_code string"))
+    pairs = {(r["item_a"], r["item_b"]): r["baskets"] for r in found.collect()}
+    assert pairs == {(a, b): 2 for a in codes for b in codes if a < b} and found.count() == 28
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[a#\d+L, b#\d+L\], \[a#\d+L, b#\d+L, count\(1\) AS baskets#\d+L\]", plan)
+
+
 def test_retention_counts_each_customer_once_a_month(spark):
     days = [("A", "2024-01-31"), ("A", "2024-01-02"), ("A", "2024-03-01"), ("B", "2024-01-05"), ("", "2024-03-09"), (None, "2024-01-01"), ("C", None)]
     lines = spark.createDataFrame(days, "customer_code string, day string").select("customer_code", F.to_date("day").alias("invoice_date"))
