@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.bronze import BronzeLoader, LoadFailed
 from ledgerflow.jobs.warehouse_setup import control_of, open_snapshot, sources_of
@@ -60,6 +61,11 @@ def publish_item_table(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold", "dim_item")
 
 
+def _report(spark: SparkSession, rows: list) -> DataFrame:
+    schema = T.StructType.fromDDL(REPORT_SCHEMA)
+    return spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema)
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily run in report-only mode: the 29 check rows, or none if the bronze load failed."""
     wh = open_snapshot(spark, folder)
@@ -70,8 +76,8 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     except LoadFailed:
         return spark.createDataFrame([], REPORT_SCHEMA)
     except ChecksFailed as failed:
-        return spark.createDataFrame([tuple(r) for r in failed.report_rows], REPORT_SCHEMA)
-    return spark.createDataFrame([tuple(r) for r in result.report], REPORT_SCHEMA)
+        return _report(spark, failed.report_rows)
+    return _report(spark, result.report)
 
 
 def refreshed_quality_report(spark: SparkSession, folder: str) -> DataFrame:

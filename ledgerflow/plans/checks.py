@@ -32,12 +32,12 @@ GOLD_CHECKS: list[Check] = (
 )
 
 
-def silver_report(models: dict[str, DataFrame]) -> DataFrame:
-    return run_checks(models, SILVER_CHECKS)
+def silver_report(models: dict[str, DataFrame], with_rows: bool = False) -> DataFrame:
+    return run_checks(models, SILVER_CHECKS, with_rows)
 
 
-def gold_report(models: dict[str, DataFrame]) -> DataFrame:
-    return run_checks(models, GOLD_CHECKS)
+def gold_report(models: dict[str, DataFrame], with_rows: bool = False) -> DataFrame:
+    return run_checks(models, GOLD_CHECKS, with_rows)
 
 
 def full_report(models: dict[str, DataFrame]) -> DataFrame:

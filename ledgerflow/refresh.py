@@ -39,8 +39,11 @@ def publish_silver(warehouse: Warehouse) -> None:
         warehouse.publish_view("silver", model, silver.view_sql(model, bronze_table))
 
 
-def silver_rows(warehouse: Warehouse) -> dict[str, int]:
-    """Row counts of the silver views, from one job."""
+def silver_rows(warehouse: Warehouse, report: list | None = None) -> dict[str, int]:
+    """Row counts of the silver views: those that their finished checks report, or else from one job."""
+    if report is not None:
+        counted = {r["model"]: r["model_rows"] for r in report if r["model_rows"] is not None}
+        return {m: counted[m] for m in SILVER_MODELS}
     counts = reduce(
         DataFrame.unionByName,
         [warehouse.read("silver", m).agg(F.lit(m).alias("model"), F.count(F.lit(1)).alias("rows")) for m in SILVER_MODELS],
@@ -99,12 +102,14 @@ def check_layers(
 ) -> list:
     """Run the silver checks, report them, then do the same for the gold checks; returns all rows.
 
+    The rows of not-null checks have their model's row count as ``model_rows``.
+
     Raises :class:`ledgerflow.operators.quality.ChecksFailed` after both reports
     if any check fails, unless ``report_only``.
     """
     rows = []
     for layer in (silver_report, gold_report):
-        finished = layer(models).collect()
+        finished = layer(models, with_rows=True).collect()
         report(finished)
         rows += finished
     if not report_only and any(r["status"] == "fail" for r in rows):
@@ -143,7 +148,7 @@ def daily_refresh(
         check_layers({**layer_models(warehouse), **build_gold(warehouse)}, report_only)
     gold_rows = publish_gold(warehouse)
     report = check_layers(layer_models(warehouse), report_only=True)
-    result = RefreshResult(loads, silver_rows(warehouse), gold_rows, report)
+    result = RefreshResult(loads, silver_rows(warehouse, report), gold_rows, report)
     if check_log:
         result.run = check_log.append(report, result.silver_rows | gold_rows)
     if not report_only and any(r["status"] == "fail" for r in report):

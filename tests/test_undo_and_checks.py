@@ -13,7 +13,7 @@ from ledgerflow.jobs.warehouse_setup import fresh_warehouse
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.quality import Check, ChecksFailed
 from ledgerflow.plans import behaviour
-from ledgerflow.refresh import check_layers
+from ledgerflow.refresh import check_layers, silver_rows
 from ledgerflow.sales import CURSOR_TABLE, LoadSpec
 from ledgerflow.trusted import with_failed_checks
 from ledgerflow.undo import LoadVersions
@@ -91,6 +91,17 @@ def test_silver_is_reported_before_gold_starts(spark):
     assert len(check_layers(_models(spark, F.lit(1)), report_only=True)) == 29
 
 
+def test_checks_count_the_rows_of_each_model(spark):
+    """The daily run takes the silver row counts from there, without reading the views again."""
+    models = _models(spark, F.lit(1))
+    models["stg_customer"] = models["stg_customer"].unionAll(spark.createDataFrame([(None, None, "x"), (1, "C1", None)], models["stg_customer"].schema))
+    models["stg_invoice1"] = models["stg_invoice1"].limit(0)
+    report = check_layers(models, report_only=True)
+    assert silver_rows(None, report) == {"stg_customer": 3, "stg_invoice1": 0, "stg_invoice2": 1}
+    failures = {(r["column_name"], r["check_name"]): r["failures"] for r in report if r["model"] == "stg_customer"}
+    assert failures == {("customer_id", "not_null"): 1, ("customer_code", "not_null"): 1, ("customer_name", "not_null"): 2, ("customer_id", "unique"): 1}
+
+
 def test_check_log_keeps_every_run(spark):
     log = CheckLog(fresh_warehouse(spark))
     report = [{"model": "m", "column_name": "c", "check_name": "unique", "failures": 2, "status": "fail"}]
